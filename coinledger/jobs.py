@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coinledger.operators.series import series_differences
 from coinledger.plans.requests import archive_file_name
+from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
 from coinledger.sources.snapshots import (accepted, classify_attempts, newest_per_key, priced,
                                           quarantine_rows)
 from coinledger.sources.store import CoinStore, merge_months, monthly_extremes, with_month_parts
@@ -140,3 +141,97 @@ def rebuild_months(store: CoinStore, snapshots: DataFrame, chosen: DataFrame | N
         recomputed = monthly_extremes(store.daily.read_months(keys))
         store.months.replace_months(merge_months(store.months.read_months(keys), recomputed))
     return store.months.read().select("coin", "year", "month", "min_price", "max_price")
+
+
+# -- SQL statements of the job results (used by the checks) --------------------------------
+
+# The stored daily table after upserting every priced snapshot (newest per key).
+UPSERT_DAILY_SQL = _C + """
+SELECT d.coin, d.date, d.price, d.json FROM coin_daily d
+WHERE NOT EXISTS (SELECT 1 FROM priced_newest n WHERE n.coin = d.coin AND n.date = d.date)
+UNION ALL
+SELECT coin, date, usd, body FROM priced_newest
+"""
+
+_MERGED_DAILY = _C + """,
+merged AS (
+  SELECT d.coin, d.date, d.price FROM coin_daily d
+  WHERE NOT EXISTS (SELECT 1 FROM priced_newest n WHERE n.coin = d.coin AND n.date = d.date)
+  UNION ALL SELECT coin, date, usd FROM priced_newest),
+touched AS (SELECT DISTINCT coin, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month
+            FROM priced_newest),
+recomputed AS (
+  SELECT m.coin, CAST(year(m.date) AS INTEGER) AS year, CAST(month(m.date) AS INTEGER) AS month,
+         min(m.price) AS min_price, max(m.price) AS max_price
+  FROM merged m JOIN touched t ON t.coin = m.coin AND t.year = year(m.date) AND t.month = month(m.date)
+  GROUP BY ALL)
+"""
+
+# The monthly table after recomputing every month a priced snapshot touches.
+UPSERT_MONTHLY_SQL = _MERGED_DAILY + """
+SELECT coin, year, month, min_price, max_price FROM coin_months s
+WHERE NOT EXISTS (SELECT 1 FROM recomputed r WHERE r.coin = s.coin AND r.year = s.year AND r.month = s.month)
+UNION ALL SELECT coin, year, month, min_price, max_price FROM recomputed
+"""
+
+# The daily table after an ingest: only snapshots of runs with load_db count.
+INGEST_SQL = _C + """,
+loading AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY coin, date ORDER BY fetched_at DESC, fetch_id DESC) AS _r
+    FROM classified c
+    WHERE outcome = 'ok' AND request_id IN (SELECT request_id FROM fetch_requests WHERE load_db))
+  WHERE _r = 1)
+SELECT d.coin, d.date, d.price, d.json FROM coin_daily d
+WHERE NOT EXISTS (SELECT 1 FROM loading n WHERE n.coin = d.coin AND n.date = d.date)
+UNION ALL SELECT coin, date, usd, body FROM loading
+"""
+
+# The monthly table after replaying every priced snapshot into the months they touch.
+REBUILD_FROM_ARCHIVE_SQL = _C + """,
+chosen AS (SELECT DISTINCT year(date) AS y, month(date) AS m FROM priced_newest),
+merged AS (
+  SELECT d.coin, d.date, d.price FROM coin_daily d
+  WHERE NOT EXISTS (SELECT 1 FROM priced_newest n WHERE n.coin = d.coin AND n.date = d.date)
+  UNION ALL SELECT coin, date, usd FROM priced_newest),
+recomputed AS (
+  SELECT coin, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+         min(price) AS min_price, max(price) AS max_price
+  FROM merged WHERE EXISTS (SELECT 1 FROM chosen WHERE y = year(date) AND m = month(date))
+  GROUP BY ALL)
+SELECT coin, year, month, min_price, max_price FROM coin_months s
+WHERE NOT EXISTS (SELECT 1 FROM recomputed r WHERE r.coin = s.coin AND r.year = s.year AND r.month = s.month)
+UNION ALL SELECT coin, year, month, min_price, max_price FROM recomputed
+"""
+
+_AS_OF = """(SELECT max(CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                        THEN try_strptime(day, '%Y-%m-%d')::DATE END)
+            FROM coin_snapshots WHERE status = 200)"""
+
+# Archive run for the newest requested day: newest accepted snapshot per coin.
+DAILY_ARCHIVE_RUN_SQL = _C + f"""
+SELECT coin, date, coin || '_' || strftime(date, '%Y-%m-%d') || '.json' AS file_name, fetch_id, body
+FROM accepted_newest WHERE date = {_AS_OF}
+"""
+
+# Report for the newest requested day after refreshing its trailing 31 days.
+DAILY_REPORT_SQL = _C + f""",
+run AS (SELECT {_AS_OF} AS as_of),
+fresh AS (SELECT n.* FROM priced_newest n, run WHERE n.date BETWEEN run.as_of - 30 AND run.as_of),
+merged AS (
+  SELECT d.coin, d.date, d.price FROM coin_daily d
+  WHERE NOT EXISTS (SELECT 1 FROM fresh n WHERE n.coin = d.coin AND n.date = d.date)
+  UNION ALL SELECT coin, date, usd FROM fresh),
+ready AS (
+  SELECT c.coin FROM coin_catalog c, run
+  WHERE c.tracked AND EXISTS (SELECT 1 FROM merged m WHERE m.coin = c.coin AND m.date = run.as_of)),
+series AS (
+  SELECT * FROM (
+    SELECT m.coin, m.date, m.price, row_number() OVER (PARTITION BY m.coin ORDER BY m.date DESC) AS rn
+    FROM merged m, run WHERE m.date <= run.as_of AND m.coin IN (SELECT coin FROM ready))
+  WHERE rn <= 30),
+diffs AS (
+  SELECT coin, date, price, price - lead(price) OVER (PARTITION BY coin ORDER BY date) AS difference
+  FROM series)
+SELECT coin, date, price, avg(difference) OVER (PARTITION BY coin) AS average_difference FROM diffs
+"""

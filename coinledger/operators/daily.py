@@ -9,6 +9,34 @@ from pyspark.sql import functions as F
 
 from coinledger.sources.snapshots import accepted, classify_attempts, priced
 
+# The newest stored (coin, date), smallest coin on ties: default key of the lookups.
+_NEWEST_KEY = "(SELECT coin, date FROM coin_daily ORDER BY date DESC, coin LIMIT 1)"
+
+COIN_PRICES_OF_TRACKED_SQL = """
+SELECT d.coin, d.date, d.price FROM coin_daily d
+WHERE d.coin IN (SELECT coin FROM coin_catalog WHERE tracked)
+"""
+
+FILTER_COIN_MONTH_SQL = f"""
+SELECT d.coin, d.date, d.price, d.json FROM coin_daily d, {_NEWEST_KEY} k
+WHERE d.coin = k.coin AND year(d.date) = year(k.date) AND month(d.date) = month(k.date)
+"""
+
+FILTER_COIN_DATE_SQL = f"""
+SELECT d.coin, d.date, d.price, d.json FROM coin_daily d, {_NEWEST_KEY} k
+WHERE d.coin = k.coin AND d.date = k.date
+"""
+
+TABLE_SCAN_SQL = "SELECT coin, date, price, json FROM coin_daily"
+
+USD_MARKET_CAP_SQL = """
+SELECT coin, date,
+       CASE WHEN coalesce(json_valid(json), false)
+            THEN CAST(json_extract_string(json, '$.market_data.market_cap.usd') AS DECIMAL(38,10)) END
+         AS market_cap_usd
+FROM coin_daily
+"""
+
 
 def daily_rows(snapshots: DataFrame) -> DataFrame:
     """Accepted snapshots as daily rows: fetch_id, coin, date, price, json.

@@ -23,9 +23,16 @@ from pyspark.sql import functions as F
 
 from coinledger.functions.payload import usd_market_cap
 
-_BY_COIN = Window.partitionBy("coin").orderBy("date")
-_RUNNING = _BY_COIN.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-_BY_GROUP = Window.partitionBy("coin").orderBy("drop_group")
+def _by_coin():
+    return Window.partitionBy("coin").orderBy("date")
+
+
+def _running():
+    return _by_coin().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _by_group():
+    return Window.partitionBy("coin").orderBy("drop_group")
 
 DROP_GROUP_SQL = """
 WITH flagged AS (
@@ -94,11 +101,11 @@ GROUP BY a.coin
 def previous_price(daily: DataFrame) -> DataFrame:
     """Each row with the price of the coin's previous stored row (null for the first)."""
     return daily.select("coin", "date", "price",
-                        F.lag("price").over(_BY_COIN).alias("previous_price"))
+                        F.lag("price").over(_by_coin()).alias("previous_price"))
 
 
 def _flag(df: DataFrame) -> DataFrame:
-    is_drop = F.when(F.col("price") < F.lag("price").over(_BY_COIN), 1).otherwise(0)
+    is_drop = F.when(F.col("price") < F.lag("price").over(_by_coin()), 1).otherwise(0)
     return df.withColumn("is_drop", is_drop.cast("int"))
 
 
@@ -110,7 +117,7 @@ def drop_flag(daily: DataFrame) -> DataFrame:
 def with_drop_groups(df: DataFrame) -> DataFrame:
     """Add ``is_drop`` and ``drop_group`` (running drop count) to per-coin rows."""
     flagged = _flag(df)
-    return flagged.withColumn("drop_group", F.sum("is_drop").over(_RUNNING).cast("long"))
+    return flagged.withColumn("drop_group", F.sum("is_drop").over(_running()).cast("long"))
 
 
 def drop_group(daily: DataFrame) -> DataFrame:
@@ -146,8 +153,8 @@ def _group_sums(daily: DataFrame, with_market_cap: bool) -> DataFrame:
     if with_market_cap:
         aggs.append(F.max("market_cap").alias("cap"))
     per_group = grouped.groupBy("coin", "drop_group").agg(*aggs)
-    prev_n = F.lag("n").over(_BY_GROUP)
-    prev_s = F.lag("s").over(_BY_GROUP)
+    prev_n = F.lag("n").over(_by_group())
+    prev_s = F.lag("s").over(_by_group())
     return (per_group
             .withColumn("pairs", F.col("n") * prev_n)
             .withColumn("pair_sum", F.col("s") * prev_n - F.col("n") * prev_s))

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BY_COIN = Window.partitionBy("coin").orderBy("date")
-_NEWEST_FIRST = Window.partitionBy("coin").orderBy(F.col("date").desc())
+def _by_coin():
+    return Window.partitionBy("coin").orderBy("date")
+
+
+def _newest_first():
+    return Window.partitionBy("coin").orderBy(F.col("date").desc())
 
 LATEST_PRICES_SQL = """
 SELECT coin, date, price FROM (
@@ -88,20 +92,20 @@ def latest_prices(daily: DataFrame, n: int = 30, as_of=None) -> DataFrame:
     shuffle, so each map task sends at most ``n`` rows per coin.
     """
     narrow = _up_to(daily, as_of).select("coin", "date", "price")
-    rn = F.row_number().over(_NEWEST_FIRST)
+    rn = F.row_number().over(_newest_first())
     return narrow.withColumn("_rn", rn).where(F.col("_rn") <= n).drop("_rn")
 
 
 def price_difference(daily: DataFrame) -> DataFrame:
     """Each row's price minus the price of the coin's next newer row."""
     return daily.select("coin", "date", "price",
-                        (F.col("price") - F.lead("price").over(_BY_COIN)).alias("difference"))
+                        (F.col("price") - F.lead("price").over(_by_coin())).alias("difference"))
 
 
 def series_differences(daily: DataFrame, n: int = 30, as_of=None) -> DataFrame:
     """The latest-``n`` series of each coin with each row's difference to the next newer row."""
     series = latest_prices(daily, n, as_of)
-    return series.withColumn("difference", F.col("price") - F.lead("price").over(_BY_COIN))
+    return series.withColumn("difference", F.col("price") - F.lead("price").over(_by_coin()))
 
 
 def avg_price_difference(daily: DataFrame, n: int = 30, as_of=None,
@@ -124,10 +128,10 @@ def drop_streaks(daily: DataFrame) -> DataFrame:
     """Every maximal run of consecutive daily drops: start, end, length and next-day rebound."""
     marked = daily.select(
         "coin", "date", "price",
-        F.lag("date").over(_BY_COIN).alias("_pd"), F.lag("price").over(_BY_COIN).alias("_pp"),
-        F.lead("date").over(_BY_COIN).alias("_nd"), F.lead("price").over(_BY_COIN).alias("_np"))
+        F.lag("date").over(_by_coin()).alias("_pd"), F.lag("price").over(_by_coin()).alias("_pp"),
+        F.lead("date").over(_by_coin()).alias("_nd"), F.lead("price").over(_by_coin()).alias("_np"))
     drops = marked.where((F.col("_pd") == F.date_sub("date", 1)) & (F.col("price") < F.col("_pp")))
-    island = F.date_sub("date", F.row_number().over(_BY_COIN))
+    island = F.date_sub("date", F.row_number().over(_by_coin()))
     rebound = F.when(F.col("_nd") == F.date_add("date", 1), F.col("_np") - F.col("price"))
     return (drops.withColumn("_island", island).withColumn("_rebound", rebound)
             .groupBy("coin", "_island")

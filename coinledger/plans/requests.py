@@ -51,6 +51,13 @@ SELECT request_id, date, strftime(date, '%d-%m-%Y') AS api_date, strftime(date,
 FROM planned
 """
 
+REQUEST_URLS_SQL = _PLANNED_CTE + """
+SELECT request_id, date, coin,
+       'https://prices.example/api/v3/coins/' || coin || '/history?date=' || strftime(date, '%d-%m-%Y') AS url,
+       coin || '_' || strftime(date, '%Y-%m-%d') || '.json' AS file_name
+FROM planned
+"""
+
 DATE_RANGE_EXPAND_SQL = f"""
 WITH parsed AS (
   SELECT request_id, date, {duck_date('start_date')} AS s, {duck_date('end_date')} AS e

@@ -108,3 +108,105 @@ def quarantine_rows(classified: DataFrame, reasons=REJECT_REASONS) -> DataFrame:
     return (classified.where(F.col("outcome").isin(*reasons))
             .select("fetch_id", "coin", "day", "status", F.col("outcome").alias("reason"))
             .dropDuplicates(["fetch_id"]))
+
+
+def _duck_date(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN try_strptime({column}, '%Y-%m-%d')::DATE END")
+
+
+# DuckDB statement of the attempt classification above, as a CTE named
+# ``classified`` over the view ``coin_snapshots`` (used by the SQL checks).
+CLASSIFIED_SNAPSHOTS_SQL = f"""
+WITH snap AS (SELECT DISTINCT * FROM coin_snapshots),
+c0 AS (
+  SELECT *, {_duck_date('day')} AS date,
+         coalesce(json_valid(body), false) AS _valid
+  FROM snap),
+c1 AS (
+  SELECT *, CASE WHEN _valid THEN json_type(body) END AS _t,
+         CASE WHEN _valid THEN json_type(body, '$.market_data') END AS _mdt,
+         CASE WHEN _valid THEN json_type(body, '$.market_data.current_price.usd') END AS _ut,
+         CASE WHEN _valid THEN json_type(body, '$.id') END AS _idt
+  FROM c0),
+classified AS (
+  SELECT fetch_id, request_id, coin, day, fetched_at, status, body, date,
+         CASE WHEN date IS NULL THEN 'bad_date'
+              WHEN status IS NULL THEN 'timeout'
+              WHEN status <> 200 THEN 'http_error'
+              WHEN coalesce(_t, '') <> 'OBJECT' THEN 'bad_json'
+              WHEN _mdt IS NULL OR _mdt = 'NULL' THEN 'no_market_data'
+              WHEN coalesce(_ut, '') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN 'no_usd_price'
+              ELSE 'ok' END AS outcome,
+         CASE WHEN status = 200 AND coalesce(_ut, '') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(body, '$.market_data.current_price.usd') AS DOUBLE) END AS usd,
+         CASE WHEN coalesce(_t, '') = 'OBJECT' AND _idt = 'VARCHAR'
+              THEN json_extract_string(body, '$.id') <> coin END AS id_mismatch
+  FROM c1),
+priced_newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY coin, date ORDER BY fetched_at DESC, fetch_id DESC) AS _rn
+    FROM classified WHERE outcome = 'ok') WHERE _rn = 1),
+accepted_newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY coin, date ORDER BY fetched_at DESC, fetch_id DESC) AS _rn
+    FROM classified WHERE outcome IN ('ok', 'no_market_data', 'no_usd_price')) WHERE _rn = 1)
+"""
+
+SNAPSHOT_VALIDATION_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT fetch_id, coin, date, status, outcome, id_mismatch FROM classified
+"""
+
+QUARANTINE_FAILURES_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT fetch_id, coin, day, status, outcome AS reason FROM classified
+WHERE outcome IN ('bad_date', 'timeout', 'http_error', 'bad_json')
+"""
+
+STREAM_QUARANTINE_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT fetch_id, coin, day, status, outcome AS reason FROM classified WHERE outcome <> 'ok'
+"""
+
+DAILY_ROWS_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT fetch_id, coin, date, CASE WHEN outcome = 'ok' THEN usd END AS price, body AS json
+FROM classified WHERE outcome IN ('ok', 'no_market_data', 'no_usd_price')
+"""
+
+DROP_MISSING_PRICE_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT fetch_id, coin, date, usd AS price, body AS json FROM classified WHERE outcome = 'ok'
+"""
+
+USD_PRICE_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT fetch_id, usd AS usd_price FROM classified WHERE status = 200
+"""
+
+NEWEST_REVISION_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT n.coin, n.date, n.fetch_id, n.fetched_at, n.usd AS price, c.n_priced
+FROM priced_newest n JOIN (
+  SELECT coin, date, count(DISTINCT fetch_id) AS n_priced FROM classified
+  WHERE outcome = 'ok' GROUP BY coin, date) c ON c.coin = n.coin AND c.date = n.date
+"""
+
+STREAM_INGEST_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT coin, date, usd AS price, body AS json FROM priced_newest
+"""
+
+STREAM_ARCHIVE_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT fetch_id, coin, date, fetched_at, body FROM classified
+WHERE outcome IN ('ok', 'no_market_data', 'no_usd_price')
+"""
+
+RAW_ARCHIVE_WRITE_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT coin, date, coin || '_' || strftime(date, '%Y-%m-%d') || '.json' AS file_name, fetch_id, body
+FROM accepted_newest
+"""
+
+PRICE_CORRECTIONS_SQL = CLASSIFIED_SNAPSHOTS_SQL + """
+SELECT d.coin, d.date, d.price AS stored_price, n.usd AS new_price, n.fetch_id
+FROM coin_daily d JOIN priced_newest n ON n.coin = d.coin AND n.date = d.date
+WHERE d.price IS NULL OR d.price <> n.usd
+"""
+
+RAW_ARCHIVE_SCAN_SQL = f"""
+SELECT DISTINCT fetch_id, coin, {_duck_date('day')} AS date, body AS json
+FROM coin_snapshots WHERE status = 200 AND {_duck_date('day')} IS NOT NULL
+"""

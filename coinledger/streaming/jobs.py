@@ -24,7 +24,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinledger.jobs import UPSERT_DAILY_SQL, UPSERT_MONTHLY_SQL
 from coinledger.schemas import SNAPSHOTS
+from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
 from coinledger.sources.snapshots import (ACCEPTED_OUTCOMES, REJECT_REASONS, accepted,
                                           classify_attempts, newest_per_key, priced)
 from coinledger.sources.store import CoinStore, exists, month_filter, with_month_parts
@@ -178,3 +180,21 @@ class SnapshotStreamJobs:
                 .select("coin", (F.col("_stored").isNotNull()
                                  | F.col("first_priced_at").isNotNull()).alias("ready"),
                         "first_priced_at"))
+
+
+# -- SQL statements of the stream results (used by the checks) ------------------------------
+# A stream's final result equals one batch over all rows, so its statement is the batch one.
+STREAM_UPSERT_SQL = UPSERT_DAILY_SQL
+STREAM_MONTHLY_REFRESH_SQL = UPSERT_MONTHLY_SQL
+
+STREAM_READINESS_SQL = _C + """,
+run AS (SELECT max(date) AS as_of FROM classified WHERE status = 200),
+firsts AS (SELECT coin, min(fetched_at) AS first_priced_at FROM classified, run
+           WHERE outcome = 'ok' AND date = run.as_of GROUP BY coin)
+SELECT c.coin,
+       f.first_priced_at IS NOT NULL
+         OR EXISTS (SELECT 1 FROM coin_daily d, run WHERE d.coin = c.coin AND d.date = run.as_of) AS ready,
+       f.first_priced_at
+FROM coin_catalog c LEFT JOIN firsts f ON f.coin = c.coin
+WHERE c.tracked
+"""
