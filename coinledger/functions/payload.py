@@ -16,7 +16,7 @@ passing it through a double.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRICE_PATH = "$.market_data.current_price.usd"
@@ -32,6 +32,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_fields(df: DataFrame, **fields: Column) -> DataFrame:
+    """Add columns computed from a parsed payload, evaluating the parse once per row.
+
+    Filters on derived columns would otherwise be pushed below the projection
+    and inline the whole-body parse into every predicate.  Producing the
+    fields through a one-element ``inline`` keeps them above that point: the
+    parse runs once in the projection underneath, and predicates on the
+    fields are evaluated after it.  Predicates on the raw columns are still
+    pushed to the scan.
+    """
+    record = F.array(F.struct(*[c.alias(name) for name, c in fields.items()]))
+    return df.select("*", F.inline(record))
+
+
 def parse_body(body) -> Column:
     """The body as a VARIANT, or null when it is not valid JSON."""
     return F.try_parse_json(_col(body))

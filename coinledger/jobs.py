@@ -45,8 +45,7 @@ def ingest(store: CoinStore, snapshots: DataFrame, requests: DataFrame,
     store.append_quarantine(quarantine_rows(classified), batch_name)
     loading = requests.where(F.col("load_db")).select("request_id")
     updates = _priced_rows(classified.join(loading, "request_id", "left_semi"))
-    touched = store.upsert_daily(newest_per_key(updates, ["coin", "date"]))
-    store.refresh_months(touched)
+    store.upsert_daily(newest_per_key(updates, ["coin", "date"]), refresh_months=True)
     return store.daily.read().select("coin", "date", "price", "json")
 
 
@@ -56,9 +55,7 @@ def upsert_batch(store: CoinStore, snapshots: DataFrame) -> DataFrame:
     Returns the touched (coin, year, month) keys.
     """
     updates = newest_per_key(_priced_rows(classify_attempts(snapshots)), ["coin", "date"])
-    touched = store.upsert_daily(updates)
-    store.refresh_months(touched)
-    return touched
+    return store.upsert_daily(updates, refresh_months=True)
 
 
 def daily_archive_run(store: CoinStore, snapshots: DataFrame, as_of) -> DataFrame:
@@ -90,8 +87,7 @@ def daily_report(store: CoinStore, snapshots: DataFrame, catalog: DataFrame, as_
     classified = classify_attempts(window).where(
         (F.col("date") >= F.date_sub(day, 30)) & (F.col("date") <= day))
     updates = newest_per_key(_priced_rows(classified), ["coin", "date"])
-    touched = store.upsert_daily(updates)
-    store.refresh_months(touched)
+    store.upsert_daily(updates, refresh_months=True)
 
     daily = store.daily.read()
     tracked = catalog.where(F.col("tracked")).select("coin")

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from coinledger.functions.dates import parse_date_text
 from coinledger.functions.payload import (PRICE_PATH, is_json_number, is_json_object,
-                                          is_missing_or_null, parse_body, variant_at)
+                                          is_missing_or_null, parse_body, variant_at,
+                                          with_fields)
 
 ACCEPTED_OUTCOMES = ("ok", "no_market_data", "no_usd_price")
 REJECT_REASONS = ("bad_date", "timeout", "http_error", "bad_json")
@@ -42,28 +43,27 @@ def classify_attempts(snapshots: DataFrame, parse_all_bodies: bool = False) -> D
     """
     status = F.col("status")
     parse_cond = F.col("body").isNotNull() if parse_all_bodies else (status == 200)
-    df = snapshots.withColumn("date", parse_date_text("day")) \
-        .withColumn("_v", F.when(parse_cond, parse_body("body")))
-    df = df.withColumn("_obj", is_json_object("body", "_v")) \
-        .withColumn("_md", variant_at("_v", "$.market_data")) \
-        .withColumn("_usd", variant_at("_v", PRICE_PATH)) \
-        .withColumn("_id", variant_at("_v", "$.id"))
-    usd_number = is_json_number("_usd")
-    outcome = (F.when(F.col("date").isNull(), "bad_date")
+    parsed = (snapshots.withColumn("date", parse_date_text("day"))
+              .withColumn("_v", F.when(parse_cond, parse_body("body"))))
+    date = F.col("date")
+    is_obj = is_json_object("body", "_v")
+    market_data = variant_at("_v", "$.market_data")
+    usd = variant_at("_v", PRICE_PATH)
+    body_id = variant_at("_v", "$.id")
+    outcome = (F.when(date.isNull(), "bad_date")
                .when(status.isNull(), "timeout")
                .when(status != 200, "http_error")
-               .when(~F.col("_obj"), "bad_json")
-               .when(is_missing_or_null("_md"), "no_market_data")
-               .when(~usd_number, "no_usd_price")
+               .when(~is_obj, "bad_json")
+               .when(is_missing_or_null(market_data), "no_market_data")
+               .when(~is_json_number(usd), "no_usd_price")
                .otherwise("ok"))
-    id_is_text = F.coalesce(F.schema_of_variant("_id") == F.lit("STRING"), F.lit(False))
-    id_mismatch = F.when(F.col("_obj") & id_is_text,
-                         F.try_variant_get("_id", "$", "string") != F.col("coin"))
-    return (df.withColumn("outcome", outcome)
-            .withColumn("price", F.when(F.col("outcome") == "ok",
-                                        F.try_variant_get("_usd", "$", "double")))
-            .withColumn("id_mismatch", id_mismatch)
-            .drop("_v", "_obj", "_md", "_usd", "_id"))
+    price = F.when(date.isNotNull() & (status == 200) & is_obj & is_json_number(usd),
+                   F.try_variant_get(usd, "$", "double"))
+    id_is_text = F.coalesce(F.schema_of_variant(body_id) == F.lit("STRING"), F.lit(False))
+    id_mismatch = F.when(is_obj & id_is_text,
+                         F.try_variant_get(body_id, "$", "string") != F.col("coin"))
+    return with_fields(parsed, outcome=outcome, price=price,
+                       id_mismatch=id_mismatch).drop("_v")
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -47,6 +47,16 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Cluster rows by month before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large month into
+    advisory-size tasks and merge small months, so each month is written as
+    few, evenly sized files instead of one file per task and month.
+    """
+    return df.hint("rebalance", *_PARTS)
+
+
 def with_month_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))
 
@@ -89,7 +99,7 @@ class PartitionedTable:
 
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         staging = f"{self.staging_root}/stage-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").partitionBy(*_PARTS).parquet(staging)
+        _by_month(df).write.mode("overwrite").partitionBy(*_PARTS).parquet(staging)
         staged = self.spark.read.schema(self.schema).option("basePath", staging).parquet(staging)
         return staged, staging
 
@@ -101,16 +111,16 @@ class PartitionedTable:
         """
         cols = [c.split(" ")[0] for c in self.schema.split(", ")]
         staged, staging = self._stage(content.select(*cols))
-        (staged.repartition(*_PARTS).write.mode("overwrite")
+        (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*_PARTS).parquet(self.path))
         _remove_own(self.spark, staging)
 
     def overwrite_all(self, content: DataFrame) -> None:
+        """Replace the whole table with ``content``, which must not read this table."""
         cols = [c.split(" ")[0] for c in self.schema.split(", ")]
-        staged, staging = self._stage(content.select(*cols))
-        staged.write.mode("overwrite").partitionBy(*_PARTS).parquet(self.path)
-        _remove_own(self.spark, staging)
+        (_by_month(content.select(*cols)).write.mode("overwrite")
+         .partitionBy(*_PARTS).parquet(self.path))
 
 
 def versioned(daily: DataFrame) -> DataFrame:
@@ -171,28 +181,33 @@ class CoinStore:
         self.months.overwrite_all(months.select("coin", "min_price", "max_price", "year", "month"))
 
     # -- upserts -------------------------------------------------------------------------
-    def upsert_daily(self, updates: DataFrame) -> DataFrame:
+    def upsert_daily(self, updates: DataFrame, refresh_months: bool = False) -> DataFrame:
         """Merge priced daily rows (coin, date, price, json, fetched_at, fetch_id).
 
-        Returns the touched (coin, year, month) keys, staged, for the monthly refresh.
+        The batch is staged once, so its parse runs once.  With
+        ``refresh_months`` the touched months of the monthly table are
+        recomputed afterwards.  Returns the touched (coin, year, month) keys.
         """
         staged_updates, staging = self._stage_updates(with_month_parts(updates))
-        touched = self._freeze(staged_updates.select("coin", "year", "month").distinct(), staging)
+        touched = staged_updates.select("coin", "year", "month").distinct()
         months = [(r["year"], r["month"]) for r in
-                  touched.select("year", "month").distinct().collect()]
+                  staged_updates.select("year", "month").distinct().collect()]
         if months:
             stored = self.daily.read_months(months)
             self.daily.replace_months(merge_newest(stored, staged_updates, ["coin", "date"]))
-        _remove_own(self.spark, staging)
+            if refresh_months:
+                self.refresh_months(touched, months=months)
         return touched
 
-    def refresh_months(self, touched: DataFrame, whole_partitions: bool = False) -> None:
+    def refresh_months(self, touched: DataFrame, whole_partitions: bool = False,
+                       months: list[tuple[int, int]] | None = None) -> None:
         """Recompute min and max of the touched (coin, year, month) from the daily table.
 
         With ``whole_partitions`` every coin of the touched months is recomputed.
         """
-        months = [(r["year"], r["month"]) for r in
-                  touched.select("year", "month").distinct().collect()]
+        if months is None:
+            months = [(r["year"], r["month"]) for r in
+                      touched.select("year", "month").distinct().collect()]
         if not months:
             return
         daily = self.daily.read_months(months)
@@ -227,7 +242,3 @@ class CoinStore:
         df.write.mode("overwrite").parquet(staging)
         return self.spark.read.parquet(staging), staging
 
-    def _freeze(self, df: DataFrame, staging: str) -> DataFrame:
-        path = f"{staging}-touched"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)

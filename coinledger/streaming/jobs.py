@@ -125,9 +125,7 @@ class SnapshotStreamJobs:
         updates = newest_per_key(
             priced(classified).select("coin", "date", "price", F.col("body").alias("json"),
                                       "fetched_at", "fetch_id"), ["coin", "date"])
-        touched = self.store.upsert_daily(updates)
-        if refresh_months:
-            self.store.refresh_months(touched)
+        self.store.upsert_daily(updates, refresh_months=refresh_months)
 
     def readiness_step(self, classified: DataFrame, batch_id: int, as_of) -> None:
         day = F.lit(as_of).cast("date")
