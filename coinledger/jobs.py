@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coinledger.operators.series import series_differences
 from coinledger.plans.requests import archive_file_name
+from coinledger.sources.snapshots import ACCEPTED_OUTCOMES as ACCEPTED
 from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
 from coinledger.sources.snapshots import (accepted, classify_attempts, newest_per_key, priced,
                                           quarantine_rows)
@@ -231,3 +232,59 @@ diffs AS (
   FROM series)
 SELECT coin, date, price, avg(difference) OVER (PARTITION BY coin) AS average_difference FROM diffs
 """
+
+
+def backfill_until_complete(store: CoinStore, plan: DataFrame, fetch, run_dir: str,
+                            max_rounds: int = 5, skip_stored: bool = True) -> DataFrame:
+    """Fetch planned days in rounds until every one has arrived or the budget runs out, then load.
+
+    ``plan`` has (request_id, coin, date); ``fetch(pending, round_no)`` returns
+    attempts shaped like ``coin_snapshots`` (for example
+    :func:`coinledger.sources.fetch.replay_fetcher` or a wrapper of
+    :func:`coinledger.sources.fetch.fetch_history`).  A day has arrived once an
+    accepted answer (status 200, one JSON object) came back.  Each round's
+    attempts and the remaining days are written before the next round, so
+    lineage never grows across rounds and a stopped backfill can resume.
+
+    Returns one row per planned day: request_id, coin, date, arrived_round
+    (null when it never arrived), n_attempts.
+    """
+    spark = plan.sparkSession
+    pending = plan.select("request_id", "coin", "date")
+    if skip_stored:
+        stored = store.daily.read().where(F.col("price").isNotNull()).select("coin", "date")
+        pending = pending.join(stored, ["coin", "date"], "left_anti")
+    pending.write.mode("overwrite").parquet(f"{run_dir}/pending-0")
+    pending = spark.read.parquet(f"{run_dir}/pending-0")
+    for round_no in range(1, max_rounds + 1):
+        if pending.isEmpty():
+            break
+        attempts = fetch(pending, round_no)
+        attempts.select("fetch_id", "request_id", "coin", "day", "fetched_at", "status", "body") \
+            .withColumn("round", F.lit(round_no)) \
+            .write.mode("overwrite").parquet(f"{run_dir}/attempts/round_no={round_no}")
+        landed = spark.read.parquet(f"{run_dir}/attempts/round_no={round_no}")
+        if landed.isEmpty():
+            break
+        arrived = accepted(classify_attempts(landed)).select("request_id", "date").distinct()
+        remaining = pending.join(arrived, ["request_id", "date"], "left_anti")
+        remaining.write.mode("overwrite").parquet(f"{run_dir}/pending-{round_no}")
+        pending = spark.read.parquet(f"{run_dir}/pending-{round_no}")
+
+    attempts_path = f"{run_dir}/attempts"
+    from coinledger.sources.store import exists
+    if not exists(spark, attempts_path):
+        return plan.select("request_id", "coin", "date",
+                           F.lit(None).cast("int").alias("arrived_round"),
+                           F.lit(0).cast("long").alias("n_attempts"))
+    all_attempts = spark.read.parquet(attempts_path)
+    upsert_batch(store, all_attempts.drop("round_no", "round"))
+    per_day = (classify_attempts(all_attempts.drop("round_no"))
+               .groupBy("request_id", "date")
+               .agg(F.min(F.when(F.col("outcome").isin(*ACCEPTED), F.col("round")))
+                    .alias("arrived_round"),
+                    F.count_distinct("fetch_id").alias("n_attempts")))
+    return (plan.select("request_id", "coin", "date")
+            .join(per_day, ["request_id", "date"], "left")
+            .select("request_id", "coin", "date", "arrived_round",
+                    F.coalesce("n_attempts", F.lit(0)).alias("n_attempts")))
