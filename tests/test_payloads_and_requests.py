@@ -132,3 +132,13 @@ def test_archive_files_read_back(spark, tmp_path):
     assert got == [("a", dt.date(2024, 1, 5), "{"), ("b", dt.date(2024, 1, 6), "n")]
     assert json.loads([r for r in read_archive_files(spark, str(tmp_path)).collect()
                        if r["coin"] == "a"][0]["json"])["id"] == "a"
+
+
+def test_merge_statements():
+    from coinledger.sources.export import merge_statement
+    pg = merge_statement("coin_data", "coin_data_staging", ["coin", "date", "price"],
+                         ("coin", "date"))
+    assert pg.endswith("ON CONFLICT (coin, date) DO UPDATE SET price = EXCLUDED.price")
+    std = merge_statement("m", "s1", ["coin", "year", "month", "min_price"],
+                          ("coin", "year", "month"), dialect="merge")
+    assert "WHEN MATCHED THEN UPDATE SET min_price = s.min_price" in std
