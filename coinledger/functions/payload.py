@@ -25,6 +25,22 @@ MARKET_CAP_PATH = "$.market_data.market_cap.usd"
 # Variant type names that stand for JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
+# Typed view of a whole snapshot payload; maps are keyed by currency or locale code.
+PAYLOAD_SCHEMA = (
+    "id STRING, symbol STRING, name STRING, localization MAP<STRING, STRING>, "
+    "image STRUCT<thumb: STRING, small: STRING>, "
+    "market_data STRUCT<current_price: MAP<STRING, DOUBLE>, market_cap: MAP<STRING, DOUBLE>, "
+    "total_volume: MAP<STRING, DOUBLE>>, "
+    "community_data STRUCT<facebook_likes: BIGINT, twitter_followers: BIGINT, "
+    "reddit_average_posts_48h: DOUBLE, reddit_average_comments_48h: DOUBLE, "
+    "reddit_subscribers: BIGINT, reddit_accounts_active_48h: STRING>, "
+    "developer_data STRUCT<forks: BIGINT, stars: BIGINT, subscribers: BIGINT, "
+    "total_issues: BIGINT, closed_issues: BIGINT, pull_requests_merged: BIGINT, "
+    "pull_request_contributors: BIGINT, "
+    "code_additions_deletions_4_weeks: STRUCT<additions: BIGINT, deletions: BIGINT>, "
+    "commit_count_4_weeks: BIGINT>, "
+    "public_interest_stats STRUCT<alexa_rank: BIGINT, bing_matches: BIGINT>")
+
 MARKET_CAP_SCHEMA = "struct<market_data: struct<market_cap: struct<usd: decimal(38,10)>>>"
 
 
@@ -102,3 +118,17 @@ def usd_market_cap(json) -> Column:
         not_a_number,
         F.raise_error(F.concat(F.lit("market_data.market_cap.usd is not a number: "), raw))
         .cast("decimal(38,10)"))
+
+
+def typed_payload(json) -> Column:
+    """The whole payload decoded with :data:`PAYLOAD_SCHEMA` (null for invalid JSON).
+
+    The schema is declared, never inferred, because payloads drift; keys the
+    schema does not name are ignored and missing ones are null.
+    """
+    return F.from_json(_col(json), PAYLOAD_SCHEMA)
+
+
+def encode_payload(typed) -> Column:
+    """A typed payload written back as compact JSON text."""
+    return F.to_json(_col(typed))

@@ -29,6 +29,16 @@ WHERE d.coin = k.coin AND d.date = k.date
 
 TABLE_SCAN_SQL = "SELECT coin, date, price, json FROM coin_daily"
 
+TYPED_SNAPSHOTS_SQL = """
+SELECT coin, date, json_extract_string(json, '$.id') AS payload_id,
+       json_extract_string(json, '$.symbol') AS symbol, json_extract_string(json, '$.name') AS name,
+       CAST(json_extract(json, '$.market_data.current_price.usd') AS DOUBLE) AS usd_price,
+       CAST(json_extract(json, '$.market_data.market_cap.usd') AS DOUBLE) AS usd_market_cap,
+       CAST(json_extract(json, '$.market_data.total_volume.usd') AS DOUBLE) AS usd_volume,
+       CAST(json_array_length(json_keys(json, '$.market_data.current_price')) AS INTEGER) AS n_currencies
+FROM coin_daily
+"""
+
 USD_MARKET_CAP_SQL = """
 SELECT coin, date,
        CASE WHEN coalesce(json_valid(json), false)
@@ -85,3 +95,21 @@ def filter_coin_date(daily: DataFrame, coin: str, date) -> DataFrame:
     """The stored row of one coin on one date: zero rows or one row."""
     return (daily.where((F.col("coin") == coin) & (F.col("date") == F.lit(date).cast("date")))
             .select("coin", "date", "price", "json"))
+
+
+def typed_snapshots(daily: DataFrame) -> DataFrame:
+    """Stored payloads decoded into typed columns.
+
+    One row per stored row: coin, date, the payload's id, symbol and name, its
+    USD price, market cap and volume, and the number of currencies it quotes.
+    :func:`coinledger.functions.payload.encode_payload` writes a typed payload
+    back as JSON text.
+    """
+    from coinledger.functions.payload import typed_payload
+    typed = daily.select("coin", "date", typed_payload("json").alias("p"))
+    md = F.col("p.market_data")
+    return typed.select(
+        "coin", "date", F.col("p.id").alias("payload_id"), F.col("p.symbol").alias("symbol"),
+        F.col("p.name").alias("name"), md.current_price["usd"].alias("usd_price"),
+        md.market_cap["usd"].alias("usd_market_cap"), md.total_volume["usd"].alias("usd_volume"),
+        F.when(md.current_price.isNotNull(), F.size(md.current_price)).alias("n_currencies"))

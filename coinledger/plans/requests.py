@@ -81,6 +81,10 @@ SELECT request_id, CAST(timezone('UTC', submitted_at) AS DATE) AS run_date,
 FROM fetch_requests
 """
 
+TRAILING_DAYS_SQL = "WITH r AS (" + RUN_DATE_SQL + """)
+SELECT request_id, CAST(unnest(generate_series(as_of - 30, as_of, INTERVAL 1 DAY)) AS DATE) AS date FROM r
+"""
+
 VALIDATE_RUN_ARGUMENTS_SQL = f"""
 WITH p AS (
   SELECT request_id, coin, date, start_date, end_date, {duck_date('date')} AS d,
@@ -178,10 +182,16 @@ def run_date(requests: DataFrame) -> DataFrame:
 
 def trailing_range(as_of, days: int = 31):
     """The ``days`` calendar days ending on ``as_of`` (the run date and the 30 before it)."""
-    end = F.lit(as_of).cast("date")
+    end = (as_of if isinstance(as_of, F.Column) else F.lit(as_of)).cast("date")
     return F.sequence(F.date_sub(end, days - 1), end)
 
 
+def trailing_days(requests: DataFrame, days: int = 31) -> DataFrame:
+    """Per run, the ``days`` calendar days ending on its as_of: the window a daily refresh refetches."""
+    stamped = run_date(requests)
+    return stamped.select("request_id", F.explode(trailing_range(F.col("as_of"), days)).alias("date"))
+
+
 def validate_run_arguments(requests: DataFrame) -> DataFrame:
     """Mode of each run (single, range, empty_range, bad_date, no_coin, no_dates) and its day count."""
     p = _parsed(requests)

@@ -265,6 +265,14 @@ def parse_request_dates(spark, folder):
     return plans.parse_request_dates(_t(spark, folder, "fetch_requests"))
 
 
+def trailing_days(spark, folder):
+    return plans.trailing_days(_t(spark, folder, "fetch_requests"))
+
+
+def typed_snapshots(spark, folder):
+    return daily_ops.typed_snapshots(_t(spark, folder, "coin_daily"))
+
+
 def validate_run_arguments(spark, folder):
     return plans.validate_run_arguments(_t(spark, folder, "fetch_requests"))
 

@@ -53,6 +53,8 @@ CASES = {
     "day_arithmetic": (runs.day_arithmetic, plans.DAY_ARITHMETIC_SQL),
     "run_date": (runs.run_date, plans.RUN_DATE_SQL),
     "validate_run_arguments": (runs.validate_run_arguments, plans.VALIDATE_RUN_ARGUMENTS_SQL),
+    "trailing_days": (runs.trailing_days, plans.TRAILING_DAYS_SQL),
+    "typed_snapshots": (runs.typed_snapshots, daily.TYPED_SNAPSHOTS_SQL),
     "snapshot_validation": (runs.snapshot_validation, snapshots.SNAPSHOT_VALIDATION_SQL),
     "quarantine_failures": (runs.quarantine_failures, snapshots.QUARANTINE_FAILURES_SQL),
     "daily_rows": (runs.daily_rows, snapshots.DAILY_ROWS_SQL),
