@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from coinledger.session import build_session
+from coinledger.session import build_session, shared_dir
 
 
 def data_root() -> str:
@@ -19,10 +19,10 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="coinledger-tests-")
     session = build_session("local[4]", "coinledger-tests", shuffle_partitions=4, extra={
-        "spark.checkpoint.dir": os.environ.get("SPARK_CHECKPOINT_DIR") or f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
     })
     session.sparkContext.setLogLevel("ERROR")
+    shared_dir(session)
     yield session
     session.stop()
 

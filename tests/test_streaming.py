@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from coinledger import jobs
+from coinledger.session import shared_dir
 from coinledger.sources.store import CoinStore
 from coinledger.sources.tables import read_table
 from coinledger.streaming.jobs import SnapshotStreamJobs, run_until_caught_up, snapshot_stream
@@ -22,7 +23,7 @@ def _split(spark, folder, out, parts):
 
 
 def test_stream_equals_batch_across_restarts(spark, sf001):
-    scratch = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    scratch = tempfile.mkdtemp(prefix="stream-", dir=shared_dir(spark))
     files = _split(spark, sf001, f"{scratch}/all", 6)
     incoming = f"{scratch}/incoming"
     os.makedirs(incoming)

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from coinledger import jobs
+from coinledger.session import shared_dir
 from coinledger.sources.store import CoinStore
 from tests.helpers import payload, snapshot_frame
 
@@ -45,7 +46,7 @@ def _files(folder):
 
 @pytest.fixture()
 def store(spark):
-    root = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
+    root = tempfile.mkdtemp(prefix="store-", dir=shared_dir(spark))
     return CoinStore(spark, root)
 
 
