@@ -39,9 +39,10 @@ def ingest(store: CoinStore, snapshots: DataFrame, requests: DataFrame,
            batch_name: str = "ingest") -> DataFrame:
     """Archive, quarantine and (for runs with ``load_db``) upsert a batch of snapshots.
 
-    Returns the resulting daily table (coin, date, price, json).
+    The batch is classified once and staged, so each body is parsed once for
+    all three steps.  Returns the resulting daily table (coin, date, price, json).
     """
-    classified = classify_attempts(snapshots)
+    classified = store.stage(classify_attempts(snapshots))
     store.archive_bodies(archive_rows(classified))
     store.append_quarantine(quarantine_rows(classified), batch_name)
     loading = requests.where(F.col("load_db")).select("request_id")

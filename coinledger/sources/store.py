@@ -74,23 +74,55 @@ def touched_months(df: DataFrame) -> list[tuple[int, int]]:
 
 
 class PartitionedTable:
-    """A Parquet table partitioned by ``year`` and ``month`` under one path."""
+    """A Parquet table partitioned by ``year`` and ``month`` under one path.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, staging_root: str):
+    A table may sit on a read-only *base* table (same columns): months the
+    table has written itself come from its own folder, every other month from
+    the base.  Opening a store on existing tables therefore copies nothing;
+    the first upsert of a month writes that month, and only that month, into
+    the store.  The base must not change while the store uses it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, staging_root: str,
+                 base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.staging_root = staging_root.rstrip("/")
+        self.base = base
 
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        return self.base is not None or exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
+    def _own(self) -> DataFrame | None:
+        if not exists(self.spark, self.path):
+            return None
         return (self.spark.read.schema(self.schema)
                 .option("basePath", self.path).parquet(self.path))
 
+    def own_months(self) -> list[tuple[int, int]]:
+        """Months written into this table's folder, from the directory listing alone."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/year=*/month=*")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        months = []
+        for status in found:
+            month_dir = status.getPath()
+            months.append((int(month_dir.getParent().getName().split("=")[1]),
+                           int(month_dir.getName().split("=")[1])))
+        return months
+
+    def read(self) -> DataFrame:
+        own = self._own()
+        cols = [c.split(" ")[0] for c in self.schema.split(", ")]
+        if self.base is None:
+            return own if own is not None else self.spark.createDataFrame([], self.schema)
+        base = self.base.select(*cols)
+        if own is None:
+            return base
+        return own.unionByName(base.where(~month_filter(self.own_months())))
+
     def read_months(self, months: list[tuple[int, int]]) -> DataFrame:
         """Only the partitions of the given months (pruned at listing time)."""
         if not months or not self.exists():
@@ -99,9 +131,8 @@ class PartitionedTable:
 
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         staging = f"{self.staging_root}/stage-{uuid.uuid4().hex[:12]}"
-        _by_month(df).write.mode("overwrite").partitionBy(*_PARTS).parquet(staging)
-        staged = self.spark.read.schema(self.schema).option("basePath", staging).parquet(staging)
-        return staged, staging
+        df.write.mode("overwrite").parquet(staging)
+        return self.spark.read.schema(self.schema).parquet(staging), staging
 
     def replace_months(self, content: DataFrame) -> None:
         """Make ``content`` the whole content of the partitions it covers.
@@ -111,7 +142,7 @@ class PartitionedTable:
         """
         cols = [c.split(" ")[0] for c in self.schema.split(", ")]
         staged, staging = self._stage(content.select(*cols))
-        (staged.write.mode("overwrite")
+        (_by_month(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*_PARTS).parquet(self.path))
         _remove_own(self.spark, staging)
@@ -172,13 +203,14 @@ class CoinStore:
         self.archive = PartitionedTable(spark, f"{self.root}/archive", ARCHIVE_STORED, staging)
         self.quarantine_path = f"{self.root}/quarantine"
 
-    # -- loading existing tables ---------------------------------------------------------
+    # -- opening existing tables ---------------------------------------------------------
     def load_daily(self, daily: DataFrame) -> None:
-        """Store an existing daily table (coin, date, price, json)."""
-        self.daily.overwrite_all(versioned(daily))
+        """Use an existing daily table (coin, date, price, json) as the base of the daily table."""
+        self.daily.base = versioned(daily)
 
     def load_months(self, months: DataFrame) -> None:
-        self.months.overwrite_all(months.select("coin", "min_price", "max_price", "year", "month"))
+        """Use an existing monthly table as the base of the monthly table."""
+        self.months.base = months.select("coin", "min_price", "max_price", "year", "month")
 
     # -- upserts -------------------------------------------------------------------------
     def upsert_daily(self, updates: DataFrame, refresh_months: bool = False) -> DataFrame:
@@ -237,6 +269,10 @@ class CoinStore:
         return self.spark.read.schema(schema).parquet(self.quarantine_path)
 
     # -- helpers -------------------------------------------------------------------------
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write an intermediate result once and return it read back (cuts lineage)."""
+        return self._stage_updates(df)[0]
+
     def _stage_updates(self, df: DataFrame) -> tuple[DataFrame, str]:
         staging = f"{self.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(staging)

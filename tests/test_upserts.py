@@ -10,7 +10,7 @@ import pytest
 
 from coinledger import jobs
 from coinledger.session import shared_dir
-from coinledger.sources.store import CoinStore
+from coinledger.sources.store import CoinStore, versioned
 from tests.helpers import payload, snapshot_frame
 
 JAN = dt.date(2024, 1, 1)
@@ -76,12 +76,18 @@ def test_upsert_sequence(spark, store):
 
 def test_untouched_months_keep_their_files(spark, store):
     rows = [("a", dt.date(2023, 5, 1), 1.0, payload("a", 1.0)),
-            ("a", dt.date(2024, 1, 1), 2.0, payload("a", 2.0))]
+            ("a", dt.date(2024, 1, 1), 2.0, payload("a", 2.0)),
+            ("a", dt.date(2024, 2, 1), 5.0, payload("a", 5.0))]
     store.load_daily(spark.createDataFrame(rows, "coin STRING, date DATE, price DOUBLE, json STRING"))
-    before = _files(f"{store.daily.path}/year=2023")
+    assert store.daily.own_months() == []
     jobs.upsert_batch(store, snapshot_frame(spark, [snap(1, "a", "2024-01-01", 3.0, 1)]))
-    assert before and _files(f"{store.daily.path}/year=2023") == before
-    assert daily_of(store) == [3.0]
+    assert store.daily.own_months() == [(2024, 1)]
+    before = _files(f"{store.daily.path}/year=2024")
+    jobs.upsert_batch(store, snapshot_frame(spark, [snap(2, "a", "2024-02-01", 6.0, 2)]))
+    assert sorted(store.daily.own_months()) == [(2024, 1), (2024, 2)]
+    assert [f for f in _files(f"{store.daily.path}/year=2024") if "month=1" in f[0]] == before
+    assert daily_of(store) == [3.0] and daily_of(store, "a", 2) == [6.0]
+    assert daily_of(store, "a", 5) == [1.0]
 
 
 def test_replay_twice_equals_once(spark, store):
@@ -96,7 +102,8 @@ def test_replay_twice_equals_once(spark, store):
 
 def test_monthly_upsert_prunes_partitions(spark, store):
     rows = [("a", dt.date(2023, m, 1), float(m), None) for m in range(1, 13)]
-    store.load_daily(spark.createDataFrame(rows, "coin STRING, date DATE, price DOUBLE, json STRING"))
+    store.daily.overwrite_all(versioned(
+        spark.createDataFrame(rows, "coin STRING, date DATE, price DOUBLE, json STRING")))
     scan = store.daily.read_months([(2023, 3)])
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1]
