@@ -4,9 +4,10 @@ Each function takes a session and a folder holding the tables
 (``coin_snapshots``, ``fetch_requests``, ``coin_catalog``, ``coin_daily``,
 ``coin_months``, one Parquet file or directory each) and returns the job's
 result as a DataFrame.  Jobs that write (upserts, archive, quarantine,
-streams) never modify the folder: they work on their own copy of the stored
-tables under a fresh run folder inside the session's shared folder
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+streams) never modify the folder: they open a store over its tables under a
+fresh run folder inside the session's shared folder (``spark.checkpoint.dir``),
+write the months they change into that run folder, and return the resulting
+tables read back.
 
 Parameters that a scheduler would pass (a run date, coins to look up) default
 to values read from the tables themselves, so every job runs over whole
