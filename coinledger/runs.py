@@ -347,10 +347,21 @@ def rebuild_from_archive(spark, folder):
 
 
 # -- streams -------------------------------------------------------------------------------
+def _snapshot_source(spark, folder):
+    """Stream the snapshot table, whether it is one Parquet file or a folder of files."""
+    path = f"{folder.rstrip('/')}/coin_snapshots.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return snapshot_stream(spark, path)
+    return snapshot_stream(spark, folder, glob="coin_snapshots.parquet")
+
+
 def _stream(spark, folder, label, with_tables, **handler_args):
     store = _store(spark, folder, label, with_tables=with_tables)
     stream_jobs = SnapshotStreamJobs(store)
-    source = snapshot_stream(spark, folder, glob="coin_snapshots.parquet")
+    source = _snapshot_source(spark, folder)
     run_until_caught_up(source, stream_jobs.ingest_handler(**handler_args),
                         f"{store.root}/_checkpoint")
     return store, stream_jobs

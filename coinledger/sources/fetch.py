@@ -16,7 +16,6 @@ appear in a column.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import zlib
 from collections.abc import Callable, Iterator
@@ -82,7 +81,7 @@ def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
                     out.append({
                         "fetch_id": _attempt_id(req.request_id, req.url, attempt),
                         "request_id": req.request_id, "coin": req.coin, "day": req.iso_date,
-                        "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None),
+                        "fetched_at": pd.Timestamp.now(tz="UTC"),
                         "status": status, "body": body, "error": error})
                     if status is not None and status not in retry_statuses:
                         break

@@ -94,3 +94,16 @@ def test_report_order(spark, sf001):
     got = [tuple(r) for r in runs.monthly_report_sorted(spark, sf001).collect()]
     want = duck_rows(sf001, monthly.MONTHLY_AVG_PRICE_SQL + " ORDER BY coin, month")
     assert diff(got, want, ordered=True) is None
+
+
+@pytest.mark.parametrize("name", ["month_bucket", "monthly_avg_price", "fetch_failure_summary",
+                                  "run_date", "newest_revision"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    fn, sql = CASES[name]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [tuple(r) for r in fn(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert diff(got, duck_rows(sf001, sql)) is None
