@@ -48,6 +48,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than cores before parsing payloads.
+
+    Parsing is CPU-bound; a batch stored as one small file is a single split
+    and would parse on one core.  Large inputs already have more splits than
+    cores and are left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_fields(df: DataFrame, **fields: Column) -> DataFrame:
     """Add columns computed from a parsed payload, evaluating the parse once per row.
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinledger.functions.payload import usd_market_cap
+from coinledger.functions.payload import spread_for_parsing, usd_market_cap
 
 def _by_coin():
     return Window.partitionBy("coin").orderBy("date")
@@ -146,7 +146,8 @@ def adjacent_group_join(daily: DataFrame) -> DataFrame:
 
 def _group_sums(daily: DataFrame, with_market_cap: bool) -> DataFrame:
     cols = ["coin", "date", "price"]
-    narrow = daily.select(*cols, *( [usd_market_cap("json").alias("market_cap")]
+    source = spread_for_parsing(daily) if with_market_cap else daily
+    narrow = source.select(*cols, *([usd_market_cap("json").alias("market_cap")]
                                     if with_market_cap else []))
     grouped = with_drop_groups(narrow)
     aggs = [F.count("price").alias("n"), F.sum("price").alias("s")]
@@ -178,7 +179,8 @@ def avg_increase(daily: DataFrame) -> DataFrame:
 
 def max_market_cap(daily: DataFrame) -> DataFrame:
     """Per coin with a drop, the highest USD market cap from the first drop on."""
-    narrow = daily.select("coin", "date", "price", usd_market_cap("json").alias("market_cap"))
+    narrow = spread_for_parsing(daily).select(
+        "coin", "date", "price", usd_market_cap("json").alias("market_cap"))
     grouped = with_drop_groups(narrow)
     return (grouped.groupBy("coin")
             .agg(F.max(F.when(F.col("drop_group") >= 1, F.col("market_cap")))

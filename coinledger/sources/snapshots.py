@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from coinledger.functions.dates import parse_date_text
 from coinledger.functions.payload import (PRICE_PATH, is_json_number, is_json_object,
-                                          is_missing_or_null, parse_body, variant_at,
-                                          with_fields)
+                                          is_missing_or_null, parse_body, spread_for_parsing,
+                                          variant_at, with_fields)
 
 ACCEPTED_OUTCOMES = ("ok", "no_market_data", "no_usd_price")
 REJECT_REASONS = ("bad_date", "timeout", "http_error", "bad_json")
@@ -43,7 +43,7 @@ def classify_attempts(snapshots: DataFrame, parse_all_bodies: bool = False) -> D
     """
     status = F.col("status")
     parse_cond = F.col("body").isNotNull() if parse_all_bodies else (status == 200)
-    parsed = (snapshots.withColumn("date", parse_date_text("day"))
+    parsed = (spread_for_parsing(snapshots).withColumn("date", parse_date_text("day"))
               .withColumn("_v", F.when(parse_cond, parse_body("body"))))
     date = F.col("date")
     is_obj = is_json_object("body", "_v")
