@@ -8,7 +8,7 @@ temporary folder (tests and single-machine runs only).
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -38,23 +38,32 @@ def build_session(master: str = "local[*]", app_name: str = "coinledger",
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for tables, archives and checkpoints of this session.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (a local session) is a private temporary folder taken and recorded
-    as the session's checkpoint folder.
+    Uses ``spark.checkpoint.dir``.  Only a session whose executors run inside
+    the driver process may leave it unset; it then gets a private temporary
+    folder.  On a cluster such a folder would scatter files over the machines,
+    so an unset folder is an error there.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or context.getConf().get("spark.checkpoint.dir", None))
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="coinledger-")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = "file://" + tempfile.mkdtemp(prefix="coinledger-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if context._jsc.sc().getCheckpointDir().isEmpty():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder through Spark's file systems, whatever store it is in."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     path = f"{shared_dir(spark)}/coinledger/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    make_dirs(spark, path)
     return path
