@@ -98,8 +98,9 @@ def fit(docs: DataFrame, per_language: int = 400, most_rows: int = 8000,
 
 def identify(docs: DataFrame, model: LanguageModel, carry: list[str],
              least_similarity: float = 0.2) -> DataFrame:
-    """The columns ``carry``, ``lang_pred``, ``score`` and ``far`` of every text.
+    """``doc``, ``lang_pred``, ``score`` and ``far`` of every text.
 
+    ``docs`` needs ``text``; ``doc`` is a struct of its columns ``carry``.
     ``score`` is the cosine to the nearest centroid, ``far`` tells that it is
     below ``least_similarity``: the text resembles no learnt language, and
     callers may reject it.  A null text or one without a letter is ``und`` with
@@ -126,11 +127,11 @@ def identify(docs: DataFrame, model: LanguageModel, carry: list[str],
 
     doc = slim.schema["doc"].dataType.simpleString()
     return slim.mapInArrow(predict, f"doc {doc}, lang_pred string, score double").select(
-        "doc.*", "lang_pred", "score", (F.col("score") < least_similarity).alias("far"))
+        "doc", "lang_pred", "score", (F.col("score") < least_similarity).alias("far"))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document: doc_id, held_out, lang_pred, score, far."""
     docs = read(spark, folder, "documents")
-    return identify(docs, fit(docs), ["doc_id"]).select(
+    return identify(docs, fit(docs), ["doc_id"]).select("doc.doc_id", "lang_pred", "score", "far").select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "far")

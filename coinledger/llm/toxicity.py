@@ -168,21 +168,22 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> ToxicityMo
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: list[str]) -> DataFrame:
-    """The columns ``carry``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) of every text.
+    """``doc``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) of every text.
 
-    ``docs`` needs ``text``; null and empty texts have no windows and the lowest
+    ``docs`` needs ``text``; ``doc`` is a struct of its columns ``carry``, so
+    that no name can clash.  Null and empty texts have no windows and the lowest
     score.  Repeated rows score alike.  An empty table gives an empty result.
     """
     slim = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), docs["text"].alias("text"))
     score = F.lit(0.0) if math.isinf(model.threshold) else \
         1 / (1 + F.exp((model.threshold - F.col("distance")) * model.slope))
-    return distances(slim, model).select("doc.*", score.alias("score")).select(
-        *[F.col(f"`{c}`") for c in carry], "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return distances(slim, model).select("doc", score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted."""
     docs = read(spark, folder, "documents")
     model = fit(docs, read(spark, folder, "labels"))
-    return score_toxicity(docs, model, ["doc_id"]).select(
+    return score_toxicity(docs, model, ["doc_id"]).select("doc.doc_id", "score", "predicted").select(
         "doc_id", held_out().alias("held_out"), "score", "predicted")
