@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -139,12 +140,14 @@ def front_code(strings: list[bytes]) -> tuple[bytes, bytes, bytes]:
     return bytes(shared), bytes(map(len, strings)), zlib.compress(rest, 1)
 
 
-def read_run(shared: bytes, lengths: bytes, rest: bytes, values: list) -> Iterator[tuple[int, bytes, object]]:
+def read_run(shared: bytes, lengths: bytes, rest: bytes, counts: list[int],
+             spots: Iterator) -> Iterator[tuple[int, bytes, list]]:
+    """The strings of a front-coded run, each with as many of ``spots`` as it counts."""
     text, at, last = zlib.decompress(rest), 0, b""
-    for k, length, value in zip(shared, lengths, values, strict=True):
+    for k, length, count in zip(shared, lengths, counts, strict=True):
         last = last[:k] + text[at:at + length - k]
         at += length - k
-        yield k, last, value
+        yield k, last, list(islice(spots, count))
 
 
 def around(text: bytes, at: int, first: int, last: int) -> bytes:
@@ -153,36 +156,31 @@ def around(text: bytes, at: int, first: int, last: int) -> bytes:
             + text[at + GRAM:last + SPAN] + text[first:at])
 
 
-def covered(group: list[tuple[bytes, np.ndarray]]) -> Iterator[tuple[np.ndarray, int, int]]:
-    """Covered stretches for all texts around one piece.
+def covered(group: list[tuple[bytes, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """What is repeated of several texts around one piece.
 
-    ``group`` has each distinct text with the documents it stands in (their
-    order numbers).  Yields a mask over those documents for each text and the
-    stretch from its anchor, in the order of ``group``.
+    ``group`` has each distinct text and the smallest id that it stands in.
+    Yields the number of a text, the smallest id that has a stretch of it, and
+    that stretch from the anchor.
     """
     least: dict[tuple[int, bytes], int] = {}
     strings = []
-    for key, docs in group:
+    for key, smallest in group:
         after, before = key[GRAM], key[GRAM + 1]
         text = key[len(key) - before:] + key[:GRAM] + key[GRAM + 2:len(key) - before]
         own = [(before - p, text[p:p + SPAN]) for p in range(before + after - SPAN + 1)]
-        smallest = int(docs.min())
         for s in own:
             if least.get(s, smallest) >= smallest:
                 least[s] = smallest
         strings.append((before, own))
-    for number, ((_, docs), (before, own)) in enumerate(zip(group, strings, strict=True)):
-        bounds = np.array([least[s] for s in own])
-        for p, bound in enumerate(bounds):
-            # Neighbouring strings with one bound make one stretch.
-            if p and bounds[p - 1] == bound:
-                continue
+    for number, (before, own) in enumerate(strings):
+        bounds, p = [least[s] for s in own], 0
+        while p < len(bounds):  # neighbouring strings with one bound make one stretch
             end = p
-            while end + 1 < len(bounds) and bounds[end + 1] == bound:
+            while end + 1 < len(bounds) and bounds[end + 1] == bounds[p]:
                 end += 1
-            repeats = docs > bound
-            if repeats.any():
-                yield number, repeats, p - before, end - before + SPAN
+            yield number, bounds[p], p - before, end - before + SPAN
+            p = end + 1
 
 
 def arrays(names: list[str], columns: list) -> pa.RecordBatch:
@@ -193,7 +191,7 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
     """Covered stretches ``(doc_id, mark, start, end)`` of ``docs`` (``doc_id, mark, text``)."""
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, total // 12_000_000)  # about a million anchors each
+    buckets = max(8, total // 30_000_000)  # about two million anchors each
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     bucket_width = np.uint64((2**64 - 1) // buckets + 1)
 
@@ -211,13 +209,13 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
             h, d = h[fresh], d[fresh]
             start = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]])) if len(h) else np.zeros(0, int)
             several = np.repeat(np.diff(np.append(start, len(h))) > 1, np.diff(np.append(start, len(h))))
-            id_list, mark_list = np.array(ids, "<i8"), np.array(marks, "<i8")
+            id_list, mark_list = np.array(ids, "<i8"), np.array(marks, "<i4")
             # Pieces that several documents of this run share are known to be repeated.
             by_doc = np.argsort(d[several], kind="stable")
             own, own_h = d[several][by_doc], h[several][by_doc]
             for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1) if len(own) else []:
                 k = own[part[0]]
-                yield arrays(names, [pa.array([-1 - int(k)]), pa.array([pack_hashes(own_h[part])]),
+                yield arrays(names, [pa.array([-1 - int(k)]), pa.array([own_h[part].astype("<u8").tobytes()]),
                                      pa.array([b""]), pa.array([id_list[k:k + 1].tobytes()]),
                                      pa.array([mark_list[k:k + 1].tobytes()])])
             h, d = h[start], d[start]
@@ -259,13 +257,13 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
             cuts = np.flatnonzero(np.diff(which[hit]) | np.diff(place[hit])) + 1
             parts = np.split(hit, cuts)
             yield arrays(names, [pa.array([int(runs[which[p[0]]][2][place[p[0]]]) for p in parts]),
-                                 pa.array([int(runs[which[p[0]]][3][place[p[0]]]) for p in parts]),
-                                 pa.array([pack_hashes(h[p]) for p in parts])])
+                                 pa.array([int(runs[which[p[0]]][3][place[p[0]]]) for p in parts], pa.int32()),
+                                 pa.array([h[p].astype("<u8").tobytes() for p in parts])])
 
         last, runs = None, []
         for batch in batches:
             for bucket, hashes, places, ids, marks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                id_list, mark_list = np.frombuffer(ids, "<i8"), np.frombuffer(marks, "<i8")
+                id_list, mark_list = np.frombuffer(ids, "<i8"), np.frombuffer(marks, "<i4")
                 if bucket < 0:
                     yield arrays(names, [pa.array(id_list), pa.array(mark_list), pa.array([hashes])])
                     continue
@@ -278,8 +276,10 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
             yield from repeats(runs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["bucket", "shared", "lengths", "rest", "counts", "ids", "marks", "places"]
-        known: dict[bytes, list[tuple[int, int, int]]] = {}
+        names = ["bucket", "shared", "lengths", "rest", "counts", "ids", "marks", "docs", "places"]
+        known: dict[bytes, list[int]] = {}  # document and place of each text in turn
+        ids: list[int] = []
+        marks: list[int] = []
         size = 0
 
         def run_rows() -> Iterator[pa.RecordBatch]:
@@ -287,23 +287,30 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
             for key in sorted(known):
                 split.setdefault(zlib.crc32(key[:GRAM]) % buckets, []).append(key)
             for bucket, keys in split.items():
-                spots = np.array([s for k in keys for s in known[k]], "<i8").reshape(-1, 3)
+                spots = np.array(list(chain.from_iterable([known[k] for k in keys])), np.int64).reshape(-1, 2)
+                used, docs_of = np.unique(spots[:, 0], return_inverse=True)
+                counts = np.array([len(known[k]) // 2 for k in keys], "<u4")
                 yield arrays(names, [pa.array([bucket]), *[pa.array([x]) for x in front_code(keys)],
-                                     pa.array([np.array([len(known[k]) for k in keys], "<u4").tobytes()]),
-                                     *[pa.array([np.ascontiguousarray(spots[:, c]).tobytes()]) for c in range(3)]])
+                                     *[pa.array([x.tobytes()]) for x in (
+                                         counts, np.array(ids, "<i8")[used], np.array(marks, "<i4")[used],
+                                         docs_of.astype("<u4"), spots[:, 1].astype("<u4"))]])
 
         for batch in batches:
             for doc_id, mark, text, repeated in zip(*batch.columns, strict=True):
                 text, doc_id, mark = text.as_py().encode(), doc_id.as_py(), mark.as_py()
                 at, first, last, hashes = anchors(np.frombuffer(text, np.uint8))
-                wanted = np.concatenate([unpack_hashes(x) for x in repeated.as_py()])
+                wanted = np.frombuffer(b"".join(repeated.as_py()), "<u8")
                 keep = np.isin(hashes & ~np.uint64(0xFFFF), wanted)
+                number = len(ids)
+                ids.append(doc_id)
+                marks.append(mark)
                 for a, p, q in zip(at[keep].tolist(), first[keep].tolist(), last[keep].tolist(), strict=True):
-                    known.setdefault(around(text, a, p, q), []).append((doc_id, mark, a))
-                    size += 1
-                if size > 300_000:
+                    known.setdefault(around(text, a, p, q), []).extend((number, a))
+                size += int(keep.sum())
+                if size > 500_000:
                     yield from run_rows()
-                    known.clear()
+                    for held in (known, ids, marks):
+                        held.clear()
                     size = 0
         yield from run_rows()
 
@@ -311,57 +318,66 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
         names = ["doc_id", "mark", "start", "end"]
 
         def spans(runs: list) -> Iterator[pa.RecordBatch]:
-            out, rows = [], 0
-
-            def close(group: list[tuple[bytes, list[np.ndarray]]]) -> None:
-                nonlocal rows
-                whole = [(key, np.concatenate(spots, axis=1)) for key, spots in group]
-                if len({int(x) for _, s in whole for x in (s[0].min(), s[0].max())}) < 2:
-                    return
-                for number, repeats, start, end in covered([(key, s[0]) for key, s in whole]):
-                    ids, marks, places = whole[number][1][:, repeats]
-                    out.append(np.stack([ids, marks, places + start, places + end]))
-                    rows += len(ids)
-
-            group: list = []
+            out: list[list[int]] = [[], [], [], []]
+            group: list[tuple[bytes, list[tuple[int, int, int]]]] = []
+
+            def add(spots: list[tuple[int, int, int]], bound: int, start: int, end: int) -> None:
+                for doc_id, mark, place in spots:
+                    if doc_id > bound:
+                        for column, value in zip(out, (doc_id, mark, place + start, place + end), strict=True):
+                            column.append(value)
+
+            def close() -> None:
+                if len(group) == 1:  # the texts agree as far as their strings reach
+                    key, spots = group[0]
+                    if len(spots) > 1:
+                        add(spots, min(spots)[0], -key[GRAM + 1], key[GRAM])
+                elif group:
+                    for number, bound, start, end in covered([(key, min(spots)[0]) for key, spots in group]):
+                        add(group[number][1], bound, start, end)
+
+            def table() -> pa.RecordBatch:
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+                return arrays(names, [pa.array(c, t) for c, t in zip(out, types, strict=True)])
+
             for shared, key, spots in merge_runs(runs):
-                if group and shared < GRAM:
-                    close(group)
+                if shared < GRAM:
+                    close()
                     group = []
-                    if rows > 200_000:
-                        yield arrays(names, [pa.array(c) for c in np.concatenate(out, axis=1)])
-                        out, rows = [], 0
+                    if len(out[0]) > 200_000:
+                        yield table()
+                        out = [[], [], [], []]
                 if group and group[-1][0] == key:
-                    group[-1][1].append(spots)
+                    group[-1][1].extend(spots)
                 else:
-                    group.append((key, [spots]))
-            close(group)
-            if out:
-                yield arrays(names, [pa.array(c) for c in np.concatenate(out, axis=1)])
+                    group.append((key, spots))
+            close()
+            yield table()
 
         last, runs = None, []
         for batch in batches:
-            for bucket, shared, lengths, rest, counts, *spots in zip(
+            for bucket, shared, lengths, rest, counts, ids, marks, docs_of, places in zip(
                     *(c.to_pylist() for c in batch.columns), strict=True):
                 if bucket != last and runs:
                     yield from spans(runs)
                     runs = []
                 last = bucket
-                ends = np.cumsum(np.frombuffer(counts, "<u4"))[:-1]
-                values = np.split(np.stack([np.frombuffer(s, "<i8") for s in spots]), ends, axis=1)
-                runs.append(read_run(shared, lengths, rest, values))
+                own = np.frombuffer(docs_of, "<u4")
+                spots = zip(np.frombuffer(ids, "<i8")[own].tolist(), np.frombuffer(marks, "<i4")[own].tolist(),
+                            np.frombuffer(places, "<u4").tolist(), strict=True)
+                runs.append(read_run(shared, lengths, rest, np.frombuffer(counts, "<u4").tolist(), spots))
         if runs:
             yield from spans(runs)
 
     repeated = (docs.mapInArrow(sample, "bucket long, hashes binary, places binary, ids binary, marks binary")
                 .repartition(parts, "bucket").sortWithinPartitions("bucket")
-                .mapInArrow(compare, "doc_id long, mark long, hashes binary")
+                .mapInArrow(compare, "doc_id long, mark int, hashes binary")
                 .groupBy("doc_id", "mark").agg(F.collect_list("hashes").alias("repeated")))
     (docs.join(repeated.hint("shuffle_hash"), ["doc_id", "mark"]).select("doc_id", "mark", "text", "repeated")
      .mapInArrow(cut, "bucket long, shared binary, lengths binary, rest binary, counts binary, ids binary, "
-                      "marks binary, places binary")
+                      "marks binary, docs binary, places binary")
      .repartition(parts, "bucket").sortWithinPartitions("bucket")
-     .mapInArrow(merge, "doc_id long, mark long, start long, end long").write.parquet(f"{run}/spans"))
+     .mapInArrow(merge, "doc_id long, mark int, start long, end long").write.parquet(f"{run}/spans"))
     return spark.read.parquet(f"{run}/spans")
 
 
@@ -379,7 +395,7 @@ def remove_repeats(docs: DataFrame, carry: list[str]) -> DataFrame:
     run = new_run_dir(spark, "repeated-passages")
     slim = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), docs["doc_id"].cast("long").alias("doc_id"),
                        F.coalesce(docs["text"], F.lit("")).alias("text")) \
-        .withColumn("mark", F.xxhash64("text"))
+        .withColumn("mark", F.hash("text"))
     found = repeated_spans(
         slim.where("doc_id IS NOT NULL").select("doc_id", "mark", "text"), run).groupBy("doc_id", "mark").agg(
         F.collect_set(F.struct("start", "end")).alias("found"))
