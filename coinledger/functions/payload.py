@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 PRICE_PATH = "$.market_data.current_price.usd"
 MARKET_CAP_PATH = "$.market_data.market_cap.usd"
 
+END_MARK = "~end~"
+
 # Variant type names that stand for JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -48,19 +50,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than cores before parsing payloads.
-
-    Parsing is CPU-bound; a batch stored as one small file is a single split
-    and would parse on one core.  Large inputs already have more splits than
-    cores and are left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_fields(df: DataFrame, **fields: Column) -> DataFrame:
     """Add columns computed from a parsed payload, evaluating the parse once per row.
 
@@ -76,8 +65,20 @@ def with_fields(df: DataFrame, **fields: Column) -> DataFrame:
 
 
 def parse_body(body) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """The body as a VARIANT, or null when it is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows.  So the
+    body is parsed as the first element of an array that ends in a marker, and
+    counts only if the marker is the second and last element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{END_MARK}"]')))
+
+    def alone(v: Column) -> Column:
+        ends = (F.try_variant_get(v, "$[1]", "string") == F.lit(END_MARK)) \
+            & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(ends, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(listed), alone), 1)  # parses once
 
 
 def is_json_object(body, variant) -> Column:
@@ -114,25 +115,33 @@ def usd_price(body) -> Column:
     return F.when(is_json_object(body, v), usd_price_from_variant(v))
 
 
-def usd_market_cap(json) -> Column:
-    """``market_data.market_cap.usd`` as an exact ``decimal(38,10)``.
+def market_cap_parts(json) -> tuple[Column, Column]:
+    """The USD market cap as an exact ``decimal(38,10)``, and its text if it is not a number.
 
-    Null when the payload, ``market_data`` or ``usd`` is missing or null.  A
-    value that is present but not a number raises an error rather than being
-    skipped silently.
+    Both are null when the payload, ``market_data`` or ``usd`` is missing or null.
     """
     json = _col(json)
     exact = F.from_json(json, MARKET_CAP_SCHEMA).getField("market_data") \
         .getField("market_cap").getField("usd")
     raw = F.get_json_object(json, MARKET_CAP_PATH)
-    not_a_number = (raw.isNotNull() & (raw != F.lit("null"))
-                    & raw.try_cast("decimal(38,10)").isNull())
-    return F.when(exact.isNotNull(), exact).when(
-        not_a_number,
-        F.raise_error(F.concat(F.lit("market_data.market_cap.usd is not a number: "), raw))
+    quoted = F.coalesce(F.get_json_object(json, "$.market_data.market_cap").rlike(r'"usd"\s*:\s*"'),
+                        F.lit(False))
+    invalid = raw.isNotNull() & (quoted | (raw != F.lit("null")) & raw.try_cast("decimal(38,10)").isNull())
+    return F.when(~quoted, exact), F.when(invalid, raw)
+
+
+def checked_market_cap(value, invalid) -> Column:
+    """The market cap, or an error if it is present but not a number."""
+    return F.when(_col(invalid).isNull(), _col(value)).otherwise(
+        F.raise_error(F.concat(F.lit("market_data.market_cap.usd is not a number: "), _col(invalid)))
         .cast("decimal(38,10)"))
 
 
+def usd_market_cap(json) -> Column:
+    """``market_data.market_cap.usd`` as an exact ``decimal(38,10)``; an error for a non-number."""
+    return checked_market_cap(*market_cap_parts(json))
+
+
 def typed_payload(json) -> Column:
     """The whole payload decoded with :data:`PAYLOAD_SCHEMA` (null for invalid JSON).
 

@@ -11,6 +11,8 @@ re-evaluates a fetch or a parse, and every step can be rerun after a failure.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from coinledger.sources.snapshots import ACCEPTED_OUTCOMES as ACCEPTED
 from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
 from coinledger.sources.snapshots import (accepted, classify_attempts, newest_per_key, priced,
                                           quarantine_rows)
-from coinledger.sources.store import CoinStore, merge_months, monthly_extremes, with_month_parts
+from coinledger.sources.store import (CoinStore, merge_months, monthly_extremes, versioned,
+                                      with_month_parts)
 
 
 def _priced_rows(classified: DataFrame) -> DataFrame:
@@ -28,6 +31,11 @@ def _priced_rows(classified: DataFrame) -> DataFrame:
                                      "fetched_at", "fetch_id")
 
 
+def newest_priced(classified: DataFrame) -> DataFrame:
+    """The newest priced attempt per (coin, date) of a classified batch, ready for an upsert."""
+    return newest_per_key(_priced_rows(classified), ["coin", "date"])
+
+
 def archive_rows(classified: DataFrame) -> DataFrame:
     """Newest accepted attempt per (coin, date) as archive rows (priceless payloads included)."""
     rows = accepted(classified).select("coin", "date", "fetch_id", "fetched_at", "body")
@@ -36,15 +44,16 @@ def archive_rows(classified: DataFrame) -> DataFrame:
 
 
 def ingest(store: CoinStore, snapshots: DataFrame, requests: DataFrame,
-           batch_name: str = "ingest") -> DataFrame:
+           batch_name: str | None = None) -> DataFrame:
     """Archive, quarantine and (for runs with ``load_db``) upsert a batch of snapshots.
 
     The batch is classified once and staged, so each body is parsed once for
-    all three steps.  Returns the resulting daily table (coin, date, price, json).
+    all three steps.  Rejected rows are kept under ``batch_name``, by default a
+    new one for each call; a repeated name replaces that batch.  Returns the resulting daily table (coin, date, price, json).
     """
     classified = store.stage(classify_attempts(snapshots))
     store.archive_bodies(archive_rows(classified))
-    store.append_quarantine(quarantine_rows(classified), batch_name)
+    store.append_quarantine(quarantine_rows(classified), batch_name or f"ingest-{uuid.uuid4().hex}")
     loading = requests.where(F.col("load_db")).select("request_id")
     updates = _priced_rows(classified.join(loading, "request_id", "left_semi"))
     store.upsert_daily(newest_per_key(updates, ["coin", "date"]), refresh_months=True)
@@ -71,6 +80,7 @@ def daily_archive_run(store: CoinStore, snapshots: DataFrame, as_of) -> DataFram
     of_day = classified.where(F.col("date") == day)
     rows = archive_rows(of_day)
     store.archive_bodies(rows)
+    store.write_day_files(rows, str(as_of))
     store.append_quarantine(quarantine_rows(of_day), f"archive-{as_of}")
     return (store.archive.read().where(F.col("date") == day)
             .select("coin", "date", "file_name", "fetch_id", "body"))
@@ -114,10 +124,9 @@ def rebuilt_months(snapshots: DataFrame, daily: DataFrame, months_table: DataFra
     if chosen is None:
         chosen = updates.select("year", "month").distinct()
     updates = updates.join(chosen, ["year", "month"], "left_semi")
-    stored = with_month_parts(daily.select("coin", "date", "price", "json")) \
-        .join(chosen, ["year", "month"], "left_semi")
+    stored = versioned(daily).join(chosen, ["year", "month"], "left_semi")
     replaced = stored.join(updates.select("coin", "date"), ["coin", "date"], "left_anti")
-    rebuilt = replaced.unionByName(updates.drop("fetched_at", "fetch_id"))
+    rebuilt = replaced.unionByName(updates)
     recomputed = monthly_extremes(rebuilt)
     return rebuilt, merge_months(months_table.select("coin", "year", "month", "min_price",
                                                      "max_price"), recomputed)
@@ -134,7 +143,6 @@ def rebuild_months(store: CoinStore, snapshots: DataFrame, chosen: DataFrame | N
     staged_months = rebuilt.select("year", "month").distinct().collect()
     keys = [(r["year"], r["month"]) for r in staged_months]
     if keys:
-        from coinledger.sources.store import versioned
         store.daily.replace_months(versioned(rebuilt.drop("year", "month")))
         recomputed = monthly_extremes(store.daily.read_months(keys))
         store.months.replace_months(merge_months(store.months.read_months(keys), recomputed))

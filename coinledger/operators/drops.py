@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinledger.functions.payload import spread_for_parsing, usd_market_cap
+from coinledger.functions.payload import checked_market_cap, market_cap_parts
 
 def _by_coin():
     return Window.partitionBy("coin").orderBy("date")
@@ -144,15 +144,21 @@ def adjacent_group_join(daily: DataFrame) -> DataFrame:
                     F.col("b.price").alias("b_price"), F.col("a.drop_group").alias("drop_group")))
 
 
+def _cap_after_drop():
+    """Market caps from the first drop on; an invalid one counts as an error only there."""
+    return F.when(F.col("drop_group") >= 1, checked_market_cap("market_cap", "invalid_cap"))
+
+
 def _group_sums(daily: DataFrame, with_market_cap: bool) -> DataFrame:
     cols = ["coin", "date", "price"]
-    source = spread_for_parsing(daily) if with_market_cap else daily
-    narrow = source.select(*cols, *([usd_market_cap("json").alias("market_cap")]
-                                    if with_market_cap else []))
+    if with_market_cap:
+        value, invalid = market_cap_parts("json")
+        cols += [value.alias("market_cap"), invalid.alias("invalid_cap")]
+    narrow = daily.select(*cols)
     grouped = with_drop_groups(narrow)
     aggs = [F.count("price").alias("n"), F.sum("price").alias("s")]
     if with_market_cap:
-        aggs.append(F.max("market_cap").alias("cap"))
+        aggs.append(F.max(_cap_after_drop()).alias("cap"))
     per_group = grouped.groupBy("coin", "drop_group").agg(*aggs)
     prev_n = F.lag("n").over(_by_group())
     prev_s = F.lag("s").over(_by_group())
@@ -179,11 +185,11 @@ def avg_increase(daily: DataFrame) -> DataFrame:
 
 def max_market_cap(daily: DataFrame) -> DataFrame:
     """Per coin with a drop, the highest USD market cap from the first drop on."""
-    narrow = spread_for_parsing(daily).select(
-        "coin", "date", "price", usd_market_cap("json").alias("market_cap"))
+    value, invalid = market_cap_parts("json")
+    narrow = daily.select("coin", "date", "price", value.alias("market_cap"), invalid.alias("invalid_cap"))
     grouped = with_drop_groups(narrow)
     return (grouped.groupBy("coin")
-            .agg(F.max(F.when(F.col("drop_group") >= 1, F.col("market_cap")))
+            .agg(F.max(_cap_after_drop())
                  .cast("decimal(38,10)").alias("market_cap_usd"),
                  F.max("drop_group").alias("_g"))
             .where(F.col("_g") >= 1).drop("_g"))

@@ -239,15 +239,18 @@ def snapshot_validation(spark, folder):
     path = f"{store.root}/validation"
     out.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    store.append_quarantine(written.where(F.col("outcome") != "ok"), "validation")
+    rejected = classified.where(F.col("outcome") != "ok").select(
+        "fetch_id", "coin", "day", "status", F.col("outcome").alias("reason")).dropDuplicates(["fetch_id"])
+    store.append_quarantine(rejected, "validation")
     return written
 
 
 def quarantine_failures(spark, folder):
-    """Rejected attempts with their reason, written to the quarantine table and read back."""
+    """Rejected attempts with their reason, as kept in the quarantine; accepted ones are loaded."""
     store = _store(spark, folder, "quarantine", with_tables=False)
-    rows = quarantine_rows(classify_attempts(_t(spark, folder, "coin_snapshots")))
-    store.append_quarantine(rows, "all")
+    classified = store.stage(classify_attempts(_t(spark, folder, "coin_snapshots")))
+    store.append_quarantine(quarantine_rows(classified), "all")
+    store.upsert_daily(jobs.newest_priced(classified), refresh_months=True)
     return store.read_quarantine().drop("batch")
 
 

@@ -17,8 +17,8 @@ appear in a column.
 from __future__ import annotations
 
 import time
-import zlib
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -51,9 +51,10 @@ def http_transport(timeout_seconds: float = 30.0, headers: dict | None = None) -
     return send
 
 
-def _attempt_id(request_id: int, url: str, attempt: int) -> int:
-    """A stable id per (request, url, attempt), so a re-run task reproduces its ids."""
-    return (zlib.crc32(f"{request_id}|{url}".encode()) << 8) | (attempt & 0xFF)
+def attempt_id(request_id: int, coin: str, day: str, attempt: int) -> int:
+    """A stable 64-bit id of an attempt, so a re-run task reproduces its ids."""
+    key = f"{request_id}|{coin}|{day}|{attempt}".encode()
+    return int.from_bytes(blake2b(key, digest_size=8).digest(), signed=True)
 
 
 def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
@@ -77,9 +78,9 @@ def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
                     try:
                         status, body = transport(req.url)
                     except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}"[:500]
+                        error = f"{type(exc).__name__}: {exc}"
                     out.append({
-                        "fetch_id": _attempt_id(req.request_id, req.url, attempt),
+                        "fetch_id": attempt_id(req.request_id, req.coin, req.iso_date, attempt),
                         "request_id": req.request_id, "coin": req.coin, "day": req.iso_date,
                         "fetched_at": pd.Timestamp.now(tz="UTC"),
                         "status": status, "body": body, "error": error})

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from coinledger.functions.dates import parse_date_text
 from coinledger.functions.payload import (PRICE_PATH, is_json_number, is_json_object,
-                                          is_missing_or_null, parse_body, spread_for_parsing,
+                                          is_missing_or_null, parse_body,
                                           variant_at, with_fields)
 
 ACCEPTED_OUTCOMES = ("ok", "no_market_data", "no_usd_price")
@@ -43,7 +43,9 @@ def classify_attempts(snapshots: DataFrame, parse_all_bodies: bool = False) -> D
     """
     status = F.col("status")
     parse_cond = F.col("body").isNotNull() if parse_all_bodies else (status == 200)
-    parsed = (spread_for_parsing(snapshots).withColumn("date", parse_date_text("day"))
+    # A repeated key is still one JSON object; sessions built elsewhere may reject it.
+    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = (snapshots.withColumn("date", parse_date_text("day"))
               .withColumn("_v", F.when(parse_cond, parse_body("body"))))
     date = F.col("date")
     is_obj = is_json_object("body", "_v")

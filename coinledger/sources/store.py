@@ -19,6 +19,9 @@ stop, replaying the archive for the affected months restores both tables.
 from __future__ import annotations
 
 import uuid
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,6 +70,18 @@ def month_filter(months: list[tuple[int, int]]):
     return (F.col("year") * 100 + F.col("month")).isin(keys)
 
 
+def day_filter(months: list[tuple[int, int]]):
+    """Plain ranges of ``date`` that cover the given months, which a Parquet scan can skip by."""
+    runs: list[list[int]] = []
+    for number in sorted({int(y) * 12 + int(m) - 1 for y, m in months}):
+        if runs and number == runs[-1][1]:
+            runs[-1][1] = number + 1
+        else:
+            runs.append([number, number + 1])
+    days = [[F.lit(date(n // 12, n % 12 + 1, 1)) for n in run] for run in runs]
+    return reduce(or_, [(F.col("date") >= first) & (F.col("date") < end) for first, end in days])
+
+
 def touched_months(df: DataFrame) -> list[tuple[int, int]]:
     """Distinct (year, month) of a batch: calendar metadata, a few hundred values at most."""
     rows = df.select(F.year("date").alias("y"), F.month("date").alias("m")).distinct().collect()
@@ -127,7 +142,8 @@ class PartitionedTable:
         """Only the partitions of the given months (pruned at listing time)."""
         if not months or not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.read().where(month_filter(months))
+        chosen = self.read().where(month_filter(months))
+        return chosen.where(day_filter(months)) if "date" in chosen.columns else chosen
 
     def _stage(self, df: DataFrame) -> tuple[DataFrame, str]:
         staging = f"{self.staging_root}/stage-{uuid.uuid4().hex[:12]}"
@@ -258,6 +274,11 @@ class CoinStore:
             self.archive.replace_months(merge_newest(stored, staged, ["coin", "date"]))
         _remove_own(self.spark, staging)
 
+    def write_day_files(self, rows: DataFrame, day: str) -> None:
+        """Write one file per coin with its body of ``day``, replacing that day's files."""
+        (rows.select("coin", "body").repartition("coin").write.mode("overwrite")
+         .partitionBy("coin").text(f"{self.root}/files/date={day}"))
+
     def append_quarantine(self, rows: DataFrame, batch: str) -> None:
         """Write rejected attempts under their batch name; rewriting a batch replaces it."""
         rows.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from coinledger import runs
@@ -12,12 +14,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanges(plan: str) -> int:
+    """Exchanges of every kind in the final plan."""
+    return len(re.findall(r"[-+] Exchange ", plan.split("== Initial Plan ==")[0]))
+
+
 @pytest.mark.parametrize("name", ["increase_after_drop", "avg_increase", "latest_prices",
                                   "avg_price_difference", "coin_coverage", "monthly_avg_price",
                                   "drop_streaks", "drop_group"])
 def test_single_shuffle_no_join(spark, sf001, name):
     plan = _plan(getattr(runs, name)(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert exchanges(plan) == 1, plan
     assert "Join" not in plan
     assert "Python" not in plan
 
