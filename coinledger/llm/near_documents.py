@@ -7,7 +7,8 @@ bucket are candidates.  A bucket does not emit all its pairs: each member is
 paired with the bucket's centre, the member that shares most buckets with
 others, which in a family of copies is the text they were made from.  Every
 candidate is confirmed on the full sets.  Members that their centre does not
-confirm are then paired with the rest of their bucket, so no link is lost.
+confirm are then paired with members of other components that share one of their
+rarest shingles, as every similar set must, so no link is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinledger.llm.components import connected_components
@@ -111,6 +112,42 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long, linked boolean"))
 
 
+def rare_shingles(members: DataFrame, similarity: int) -> DataFrame:
+    """The shingles at which a similar set can first agree with each of ``members``.
+
+    Every set is put in one order, rarest shingle first.  If two sets share
+    ``k`` shingles, the first of these has at least ``k - 1`` others after it in both, so it
+    comes early.  ``remaining`` counts the set's shingles from this one on.
+    Shingles of a single member take their place in the order but cannot agree.
+    """
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield pa.record_batch([*[c.slice(row, 1) for c in batch.columns[:3]],
+                                       pa.array([shingles(batch.column(3)[row].as_py())], pa.list_(pa.uint64()))
+                                       .view(pa.list_(pa.int64()))],
+                                      ["doc_id", "component", "outside", "shingles"])
+
+    sets = members.select("doc_id", "component", "outside", "text").mapInArrow(
+        listed, "doc_id long, component long, outside boolean, shingles array<long>")
+    each = sets.select("doc_id", "component", "outside", F.size("shingles").cast("long").alias("n"),
+                       F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    from_last = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle"))
+    return (each.join(common, "shingle").withColumn("remaining", F.row_number().over(from_last).cast("long"))
+            .where(100 * F.col("remaining") >= similarity * F.col("n")).drop("holders"))
+
+
+def sharing_rare_shingles(rare: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that may be similar, one of them outside."""
+    other = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("other"),
+                        F.col("outside").alias("also"), F.col("n").alias("m"), F.col("remaining").alias("left"))
+    enough = (100 + similarity) * F.least("remaining", "left") >= similarity * (F.col("n") + F.col("m"))
+    once = ~F.col("also") | (F.col("doc_id") > F.col("b"))
+    return (rare.where("outside").join(other, "shingle").where(enough & once & (F.col("component") != F.col("other")))
+            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+
+
 def link_documents(docs: DataFrame, similarity: int = 75) -> DataFrame:
     """Each document's shingle count and component: ``doc_id, n_shingles, component_id, kept``.
 
@@ -159,19 +196,16 @@ def link_documents(docs: DataFrame, similarity: int = 75) -> DataFrame:
     tested = spark.read.parquet(f"{run}/star")
     linked = tested.where("linked").select("a", "b")
     groups = connected_components(spark, linked)
-    # What the centres left open: members of one bucket in different components, of
-    # which one was not confirmed, and whose sizes allow the similarity at all.
+    # What the centres left open: members of one bucket in different components.  At
+    # least one of two such members is outside the bucket's main component.
     placed = buckets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("bucket")
-    open_members = placed.join(split, "bucket")
-    refused = tested.where("NOT linked").select(F.col("a").alias("doc_id")).distinct()
-    other = open_members.select("bucket", F.col("doc_id").alias("b"), F.col("n").alias("m"),
-                                F.col("component").alias("other"))
-    rest = (open_members.join(refused, "doc_id", "left_semi").join(other, "bucket")
-            .where((F.col("component") != F.col("other")) & (100 * F.least("n", "m") >= similarity * F.greatest("n", "m")))
-            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+        "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+    split = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    members = placed.join(split.where("parts > 1"), "bucket").groupBy("doc_id", "component").agg(
+        F.max(F.col("component") != F.col("main")).alias("outside"))
+    rare_shingles(members.join(texts, "doc_id"), similarity).write.parquet(f"{run}/rare")
+    rest = sharing_rare_shingles(spark.read.parquet(f"{run}/rare"), similarity)
     rest = rest.join(tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     confirmed(rest, texts, similarity).where("linked").select("a", "b").write.parquet(f"{run}/rest")
     components = connected_components(

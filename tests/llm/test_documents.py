@@ -120,6 +120,21 @@ def test_near_documents_equal_brute_force(docs, rows, none):
     assert near_documents.link_documents(none).count() == 0
 
 
+def test_members_apart_from_their_centre_keep_their_links(spark):
+    """An invented family of edited copies, some of which are like another copy only."""
+    rng = random.Random(8)
+    family = [prose(rng, 120).split()]
+    for _ in range(150):
+        words = list(rng.choice(family[:1] * 3 + family[-40:]))
+        for place in rng.sample(range(len(words)), rng.randint(0, 6)):
+            words[place] = prose(rng, 1)
+        family.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(family)]
+    got = near_documents.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_components(rows)
+    assert len({r.component_id for r in got}) > 1
+
+
 def test_repeated_passages_equal_brute_force(docs, rows, none):
     first: dict[bytes, int] = {}
     for r in rows:
