@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from coinledger import jobs
 from coinledger.functions.payload import usd_market_cap
-from coinledger.operators import audits, daily as daily_ops, drops, monthly, series
+from coinledger.operators import (audits, daily as daily_ops, drops, history, market, monthly,
+                                  series)
 from coinledger.plans import requests as plans
 from coinledger.session import new_run_dir
 from coinledger.sources import archive
@@ -204,6 +205,23 @@ def tracked_coin_lag(spark, folder):
                                    latest_stored_date(spark, folder))
 
 
+def market_ranking(spark, folder):
+    return market.market_ranking(_t(spark, folder, "coin_daily"))
+
+
+def currency_prices(spark, folder):
+    return market.currency_prices(_t(spark, folder, "coin_daily"))
+
+
+def benchmark_correlation(spark, folder):
+    return market.benchmark_correlation(_t(spark, folder, "coin_daily"))
+
+
+def backfill_plan(spark, folder):
+    return history.backfill_plan(_t(spark, folder, "coin_catalog"), _t(spark, folder, "coin_daily"),
+                                 latest_stored_date(spark, folder))
+
+
 # -- snapshots ---------------------------------------------------------------------------
 def daily_rows(spark, folder):
     return daily_ops.daily_rows(_t(spark, folder, "coin_snapshots"))
@@ -226,6 +244,15 @@ def price_corrections(spark, folder):
                                     _t(spark, folder, "coin_daily"))
 
 
+def price_versions(spark, folder):
+    return history.price_versions(_t(spark, folder, "coin_snapshots"))
+
+
+def fetch_window_report(spark, folder):
+    return history.fetch_window_report(_t(spark, folder, "fetch_requests"),
+                                       _t(spark, folder, "coin_snapshots"))
+
+
 def fetch_failure_summary(spark, folder):
     return audits.fetch_failure_summary(_t(spark, folder, "coin_snapshots"))
 

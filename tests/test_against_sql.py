@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from coinledger import jobs, runs
-from coinledger.operators import audits, daily, drops, monthly, series
+from coinledger.operators import audits, daily, drops, history, market, monthly, series
 from coinledger.plans import requests as plans
 from coinledger.sources import snapshots
 from coinledger.streaming import jobs as stream_jobs
@@ -76,6 +76,12 @@ CASES = {
     "stream_upsert": (runs.stream_upsert, stream_jobs.STREAM_UPSERT_SQL),
     "stream_monthly_refresh": (runs.stream_monthly_refresh, stream_jobs.STREAM_MONTHLY_REFRESH_SQL),
     "stream_readiness": (runs.stream_readiness, stream_jobs.STREAM_READINESS_SQL),
+    "market_ranking": (runs.market_ranking, market.MARKET_RANKING_SQL),
+    "currency_prices": (runs.currency_prices, market.CURRENCY_PRICES_SQL),
+    "benchmark_correlation": (runs.benchmark_correlation, market.BENCHMARK_CORRELATION_SQL),
+    "backfill_plan": (runs.backfill_plan, history.BACKFILL_PLAN_SQL),
+    "price_versions": (runs.price_versions, history.PRICE_VERSIONS_SQL),
+    "fetch_window_report": (runs.fetch_window_report, history.FETCH_WINDOW_REPORT_SQL),
 }
 
 
