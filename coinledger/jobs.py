@@ -3,6 +3,8 @@
 ``ingest``           load a batch of fetched snapshots: archive, quarantine, upsert both tables
 ``daily_report``     refresh the trailing 31 days, check readiness, report the latest series
 ``daily_archive_run``the scheduled single-day fetch that only archives
+``fetch_and_load``   plan each run's days, fetch them, archive the answers and load the tables
+``backfill_until_complete`` fetch days that are not stored yet until they arrive
 ``rebuild_months``   restore chosen months of both tables by replaying the snapshot archive
 
 Each step writes its result before the next reads it, so Spark never
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinledger.operators.series import series_differences
-from coinledger.plans.requests import archive_file_name
+from coinledger.plans.requests import archive_file_name, request_plan
 from coinledger.sources.snapshots import ACCEPTED_OUTCOMES as ACCEPTED
 from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
 from coinledger.sources.snapshots import (accepted, classify_attempts, newest_per_key, priced,
@@ -243,57 +245,67 @@ SELECT coin, date, price, avg(difference) OVER (PARTITION BY coin) AS average_di
 """
 
 
-def backfill_until_complete(store: CoinStore, plan: DataFrame, fetch, run_dir: str,
-                            max_rounds: int = 5, skip_stored: bool = True) -> DataFrame:
-    """Fetch planned days in rounds until every one has arrived or the budget runs out, then load.
+def fetch_rounds(pending: DataFrame, fetch, run_dir: str, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Fetch pending days in rounds until each has an accepted answer or the rounds run out.
 
-    ``plan`` has (request_id, coin, date); ``fetch(pending, round_no)`` returns
-    attempts shaped like ``coin_snapshots`` (for example
-    :func:`coinledger.sources.fetch.replay_fetcher` or a wrapper of
-    :func:`coinledger.sources.fetch.fetch_history`).  A day has arrived once an
-    accepted answer (status 200, one JSON object) came back.  Each round's
-    attempts and the remaining days are written before the next round, so
-    lineage never grows across rounds and a stopped backfill can resume.
-
-    Returns one row per planned day: request_id, coin, date, arrived_round
-    (null when it never arrived), n_attempts.
+    ``fetch(pending, round_no)`` returns attempts shaped like ``coin_snapshots``
+    (see :func:`coinledger.sources.fetch.service_fetcher`).  Each round's attempts
+    and what is left are written before the next round, so lineage never grows
+    and no request is sent twice.  Returns all attempts with their ``round``, and
+    the days that never arrived.
     """
-    spark = plan.sparkSession
-    pending = plan.select("request_id", "coin", "date")
-    if skip_stored:
-        stored = store.daily.read().where(F.col("price").isNotNull()).select("coin", "date")
-        pending = pending.join(stored, ["coin", "date"], "left_anti")
-    pending.write.mode("overwrite").parquet(f"{run_dir}/pending-0")
-    pending = spark.read.parquet(f"{run_dir}/pending-0")
+    spark = pending.sparkSession
+    schema = "fetch_id BIGINT, request_id BIGINT, coin STRING, day STRING, fetched_at TIMESTAMP, " \
+             "status INT, body STRING, round INT"
+    attempts = spark.createDataFrame([], schema)
     for round_no in range(1, max_rounds + 1):
         if pending.isEmpty():
             break
-        attempts = fetch(pending, round_no)
-        attempts.select("fetch_id", "request_id", "coin", "day", "fetched_at", "status", "body") \
-            .withColumn("round", F.lit(round_no)) \
-            .write.mode("overwrite").parquet(f"{run_dir}/attempts/round_no={round_no}")
-        landed = spark.read.parquet(f"{run_dir}/attempts/round_no={round_no}")
-        if landed.isEmpty():
-            break
+        (fetch(pending, round_no).withColumn("round", F.lit(round_no)).select(attempts.columns)
+         .write.parquet(f"{run_dir}/attempts-{round_no}"))
+        landed = spark.read.schema(schema).parquet(f"{run_dir}/attempts-{round_no}")
+        attempts = attempts.unionByName(landed)
         arrived = accepted(classify_attempts(landed)).select("request_id", "date").distinct()
-        remaining = pending.join(arrived, ["request_id", "date"], "left_anti")
-        remaining.write.mode("overwrite").parquet(f"{run_dir}/pending-{round_no}")
+        pending.join(arrived, ["request_id", "date"], "left_anti").write.parquet(f"{run_dir}/pending-{round_no}")
         pending = spark.read.parquet(f"{run_dir}/pending-{round_no}")
+    return attempts, pending
+
 
-    attempts_path = f"{run_dir}/attempts"
-    from coinledger.sources.store import exists
-    if not exists(spark, attempts_path):
-        return plan.select("request_id", "coin", "date",
-                           F.lit(None).cast("int").alias("arrived_round"),
-                           F.lit(0).cast("long").alias("n_attempts"))
-    all_attempts = spark.read.parquet(attempts_path)
-    upsert_batch(store, all_attempts.drop("round_no", "round"))
-    per_day = (classify_attempts(all_attempts.drop("round_no"))
-               .groupBy("request_id", "date")
-               .agg(F.min(F.when(F.col("outcome").isin(*ACCEPTED), F.col("round")))
-                    .alias("arrived_round"),
+def fetch_and_load(store: CoinStore, requests: DataFrame, fetch, run_dir: str,
+                   max_calls: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Plan each run's days, fetch them, archive the answers and load runs with ``load_db``.
+
+    A day whose answer is not accepted is asked for again, up to ``max_calls``
+    calls; each run keeps to its own ``workers``.  Returns the daily table
+    afterwards and the days that never arrived (request_id, coin, date).
+    ``run_dir`` is a new folder for this run.
+    """
+    plan = request_plan(requests).join(requests.select("request_id", "workers"), "request_id")
+    attempts, failed = fetch_rounds(plan, fetch, run_dir, max_calls)
+    daily = ingest(store, attempts.drop("round"), requests)
+    return daily, failed.select("request_id", "coin", "date")
+
+
+def backfill_until_complete(store: CoinStore, requests: DataFrame, fetch, run_dir: str,
+                            max_rounds: int = 5) -> DataFrame:
+    """Fetch planned days that are not stored yet, in rounds, and load runs with ``load_db``.
+
+    Returns one row per planned day: request_id, coin, date, result (``stored``
+    before the run, ``arrived`` or ``missing``), arrived_round (null unless it
+    arrived) and n_attempts.
+    """
+    stored = (store.daily.read().where(F.col("price").isNotNull())
+              .select("coin", "date", F.lit(True).alias("stored")))
+    (request_plan(requests).join(requests.select("request_id", "workers"), "request_id")
+     .join(stored, ["coin", "date"], "left").write.parquet(f"{run_dir}/plan"))
+    plan = requests.sparkSession.read.parquet(f"{run_dir}/plan")
+    attempts, _ = fetch_rounds(plan.where("stored IS NULL").drop("stored"), fetch, run_dir, max_rounds)
+    ingest(store, attempts.drop("round"), requests)
+    per_day = (classify_attempts(attempts).groupBy("request_id", "date")
+               .agg(F.min(F.when(F.col("outcome").isin(*ACCEPTED), F.col("round"))).alias("arrived_round"),
                     F.count_distinct("fetch_id").alias("n_attempts")))
-    return (plan.select("request_id", "coin", "date")
-            .join(per_day, ["request_id", "date"], "left")
-            .select("request_id", "coin", "date", "arrived_round",
+    result = (F.when(F.col("stored"), "stored").when(F.col("arrived_round").isNotNull(), "arrived")
+              .otherwise("missing"))
+    return (plan.join(per_day, ["request_id", "date"], "left")
+            .select("request_id", "coin", "date", result.alias("result"), "arrived_round",
                     F.coalesce("n_attempts", F.lit(0)).alias("n_attempts")))

@@ -435,7 +435,6 @@ def backfill_until_complete(spark, folder):
     """Backfill every planned day by replaying the recorded fetch attempts round by round."""
     from coinledger.sources.fetch import replay_fetcher
     store = _store(spark, folder, "backfill")
-    plan = plans.request_plan(_t(spark, folder, "fetch_requests"))
     fetcher = replay_fetcher(_t(spark, folder, "coin_snapshots"), f"{store.root}/recorded")
-    return jobs.backfill_until_complete(store, plan, fetcher, f"{store.root}/backfill",
-                                        max_rounds=5)
+    return jobs.backfill_until_complete(store, _t(spark, folder, "fetch_requests"), fetcher,
+                                        f"{store.root}/backfill")

@@ -30,6 +30,7 @@ ATTEMPT_SCHEMA = ("fetch_id BIGINT, request_id BIGINT, coin STRING, day STRING,
                   "fetched_at TIMESTAMP, status INT, body STRING, error STRING")
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+ROWS_PER_BATCH = 500  # answers that a task holds before it passes them on
 
 Transport = Callable[[str], tuple[int, str]]
 
@@ -59,9 +60,12 @@ def attempt_id(request_id: int, coin: str, day: str, attempt: int) -> int:
 
 def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
                   pause_seconds: float = 0.0, max_attempts: int = 3,
-                  retry_statuses=RETRY_STATUSES) -> DataFrame:
+                  retry_statuses=RETRY_STATUSES, first_attempt: int = 1) -> DataFrame:
     """Send one request per planned (request_id, coin, date, url), paced, with bounded retries.
 
+    At most ``workers`` requests are under way at once.  If the plan has a column
+    ``workers``, that limit holds for each run by itself instead.  Attempts are
+    numbered from ``first_attempt``, so that a later round gets ids of its own.
     Returns one row per attempt (``ATTEMPT_SCHEMA``).  The result is lazy:
     write it once (see :func:`fetch_to`) before using it twice.
     """
@@ -70,7 +74,10 @@ def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
         for batch in batches:
             out = []
             for req in batch.itertuples(index=False):
-                for attempt in range(1, max_attempts + 1):
+                if len(out) >= ROWS_PER_BATCH:
+                    yield pd.DataFrame(out, columns=names)
+                    out = []
+                for attempt in range(first_attempt, first_attempt + max_attempts):
                     if not first and pause_seconds:
                         time.sleep(pause_seconds)
                     first = False
@@ -86,10 +93,30 @@ def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
                         "status": status, "body": body, "error": error})
                     if status is not None and status not in retry_statuses:
                         break
-            yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in ATTEMPT_SCHEMA.split(", ")])
+            yield pd.DataFrame(out, columns=names)
 
+    names = [c.split(" ")[0] for c in ATTEMPT_SCHEMA.split(", ")]
     requests = plan.select("request_id", "coin", "url", iso_date("date").alias("iso_date"))
-    return requests.repartition(workers).mapInPandas(run, ATTEMPT_SCHEMA)
+    if "workers" not in plan.columns:
+        return requests.repartition(workers).mapInPandas(run, ATTEMPT_SCHEMA)
+    # A lane is worked off by one task, so a run with three lanes has three requests under way.
+    lane = F.pmod(F.xxhash64("coin", "date"), F.greatest("workers", F.lit(1)))
+    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (plan.select("request_id", "coin", "url", iso_date("date").alias("iso_date"), lane.alias("_lane"))
+            .repartition(tasks, "request_id", "_lane").mapInPandas(run, ATTEMPT_SCHEMA))
+
+
+def service_fetcher(transport: Transport, address: Callable[[DataFrame, int], DataFrame],
+                    pause_seconds: float = 0.0) -> Callable[[DataFrame, int], DataFrame]:
+    """A fetcher that calls the price service once per pending day and round.
+
+    ``address(pending, round_no)`` returns the pending days with their ``url``.
+    """
+    def fetch(pending: DataFrame, round_no: int) -> DataFrame:
+        return fetch_history(address(pending, round_no), transport, pause_seconds=pause_seconds,
+                             max_attempts=1, first_attempt=round_no)
+
+    return fetch
 
 
 def fetch_to(attempts: DataFrame, path: str) -> DataFrame:
