@@ -191,7 +191,7 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
     """Covered stretches ``(doc_id, mark, start, end)`` of ``docs`` (``doc_id, mark, text``)."""
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, total // 30_000_000)  # about two million anchors each
+    buckets = max(8, total // 10_000_000)  # about 800,000 anchors each
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     bucket_width = np.uint64((2**64 - 1) // buckets + 1)
 
@@ -246,10 +246,11 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
 
         def repeats(runs: list[tuple]) -> Iterator[pa.RecordBatch]:
             h = np.concatenate([r[0] for r in runs])
-            which = np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs])
+            which = np.repeat(np.arange(len(runs), dtype=np.int32), [len(r[0]) for r in runs])
             place = np.concatenate([r[1] for r in runs])
             order = np.argsort(h, kind="stable")
-            same = h[order][1:] == h[order][:-1]
+            in_order = h[order]
+            same = in_order[1:] == in_order[:-1]
             hit = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
             hit = hit[np.lexsort((h[hit], place[hit], which[hit]))]
             if not len(hit):
@@ -262,7 +263,8 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
 
         last, runs = None, []
         for batch in batches:
-            for bucket, hashes, places, ids, marks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row in zip(*batch.columns, strict=True):
+                bucket, hashes, places, ids, marks = (x.as_py() for x in row)
                 id_list, mark_list = np.frombuffer(ids, "<i8"), np.frombuffer(marks, "<i4")
                 if bucket < 0:
                     yield arrays(names, [pa.array(id_list), pa.array(mark_list), pa.array([hashes])])
@@ -271,7 +273,7 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
                     yield from repeats(runs)
                     runs = []
                 last = bucket
-                runs.append((unpack_hashes(hashes), np.frombuffer(places, "<u2").astype(np.int64), id_list, mark_list))
+                runs.append((unpack_hashes(hashes), np.frombuffer(places, "<u2"), id_list, mark_list))
         if runs:
             yield from repeats(runs)
 
@@ -356,8 +358,8 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
 
         last, runs = None, []
         for batch in batches:
-            for bucket, shared, lengths, rest, counts, ids, marks, docs_of, places in zip(
-                    *(c.to_pylist() for c in batch.columns), strict=True):
+            for row in zip(*batch.columns, strict=True):
+                bucket, shared, lengths, rest, counts, ids, marks, docs_of, places = (x.as_py() for x in row)
                 if bucket != last and runs:
                     yield from spans(runs)
                     runs = []
