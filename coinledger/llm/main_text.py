@@ -36,10 +36,12 @@ SIDE_WORDS = frozenset(
     "notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+COMMENT_WORDS = frozenset("comment comments disqus".split())
 
 # Blocks judged by hand: words, link density, words and link density of the block before
 # and of the block after, 1 inside an article or main element, 1 inside a part whose tag
-# or class names it as beside the article, 1 for article text.
+# or class names it as beside the article, 1 for article text.  Long prose
+# inside an article is its text even in a part with such a name.
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
             "in_article", "in_side")
 LABELLED_BLOCKS = (
@@ -56,6 +58,15 @@ LABELLED_BLOCKS = (
     (12, 0.0, 40, 0.0, 0, 0.0, 0, 1, 0), (60, 0.0, 40, 0.0, 0, 0.0, 0, 1, 0),
     (5, 0.0, 3, 0.0, 0, 0.0, 0, 1, 0), (30, 0.1, 30, 0.0, 30, 0.0, 1, 1, 0),
     (8, 0.0, 50, 0.0, 60, 0.0, 1, 1, 0), (3, 1.0, 50, 0.0, 3, 1.0, 1, 1, 0),
+    (90, 0.0, 70, 0.0, 80, 0.0, 1, 1, 1), (75, 0.05, 60, 0.0, 90, 0.0, 1, 1, 1),
+    (110, 0.0, 8, 0.0, 70, 0.0, 1, 1, 1), (85, 0.0, 90, 0.0, 4, 1.0, 1, 1, 1),
+    (120, 0.0, 80, 0.0, 95, 0.0, 0, 1, 0), (95, 0.02, 110, 0.0, 75, 0.0, 0, 1, 0),
+    (90, 0.9, 60, 0.9, 5, 1.0, 0, 1, 0), (80, 1.0, 5, 0.0, 70, 0.8, 1, 1, 0),
+    (6, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0), (20, 0.0, 60, 0.0, 80, 0.0, 0, 1, 0),
+    (30, 0.0, 8, 0.0, 45, 0.0, 0, 1, 0), (40, 0.1, 3, 0.0, 35, 0.0, 0, 1, 0),
+    (12, 0.3, 90, 0.0, 70, 0.0, 1, 1, 0), (45, 0.0, 3, 0.0, 50, 0.0, 1, 1, 0),
+    (2, 0.0, 30, 0.0, 40, 0.0, 1, 1, 0), (55, 0.1, 4, 0.0, 3, 0.0, 1, 1, 0),
+    (40, 0.0, 45, 0.0, 0, 0.0, 0, 0, 1), (55, 0.0, 60, 0.0, 3, 1.0, 0, 0, 1),
     (70, 0.0, 12, 0.0, 55, 0.0, 0, 0, 1), (35, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1),
     (45, 0.1, 50, 0.0, 4, 1.0, 0, 0, 1), (18, 0.0, 50, 0.0, 45, 0.0, 0, 0, 1),
     (5, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1), (7, 0.0, 2, 1.0, 70, 0.0, 0, 0, 1),
@@ -64,12 +75,25 @@ LABELLED_BLOCKS = (
     (30, 0.8, 5, 1.0, 20, 0.9, 0, 0, 0), (22, 0.7, 60, 0.0, 5, 0.0, 0, 0, 0))
 
 
+@dataclass
+class Part:
+    """An article element, or an element named as beside the article; the whole page is one too."""
+
+    outer: Part | None = None
+    side: bool = False
+    fixed: bool = False  # stays a side part whatever it holds
+    comment: bool = False
+    article: bool = False
+    words: int = 0  # outside links
+    longest: int = 0  # words of the longest article element inside
+
+
 @dataclass
 class Block:
     """A run of text between block tags, and what is known of its place."""
 
     in_article: int
-    in_side: int
+    part: Part
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     words: int = 0
@@ -81,15 +105,41 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []  # tag, whether it names a side part
-        self.counts = {"a": 0, "silent": 0, "side": 0, "article": 0}
+        self.part = Part()  # the innermost open one
+        self.parts = [self.part]
+        self.open: list[tuple[str, Part]] = []  # tag, the part around it
+        self.counts = {"a": 0, "silent": 0, "article": 0}
         self.block: Block | None = None
 
-    def _count(self, tag: str, side: bool, step: int) -> None:
+    def _count(self, tag: str, step: int) -> None:
         self.counts["a"] += step * (tag == "a")
         self.counts["silent"] += step * (tag in SILENT_TAGS)
         self.counts["article"] += step * (tag in ARTICLE_TAGS)
-        self.counts["side"] += step * side
+
+    def _close(self) -> str:
+        tag, self.part = self.open.pop()
+        self._count(tag, -1)
+        return tag
+
+    def _enter(self, tag: str, attrs: list) -> None:
+        """Begin a part if a block element is an article or named as beside it.
+
+        Inline elements are a piece of their paragraph, whatever their names.
+        """
+        if tag not in BLOCK_TAGS or tag in ("body", "html"):
+            return
+        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        names = set(re.split(r"[^a-z]+", named))
+        article = tag in ARTICLE_TAGS
+        fixed = tag in SIDE_TAGS and tag != "form"
+        if self.counts["article"]:  # headers inside an article hold its title, not the page's banner
+            if tag == "header":
+                return
+            names.discard("header")
+        if article or tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(names):
+            comment = "comment" in names if article else not COMMENT_WORDS.isdisjoint(names)
+            self.part = Part(self.part, not article, fixed, comment, article)
+            self.parts.append(self.part)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS:
@@ -100,26 +150,19 @@ class BlockParser(HTMLParser):
             return
         if tag == "body":  # an unclosed head ends here
             while self.open:
-                self._count(*self.open.pop(), -1)
+                self._close()
         if tag in ("p", "li", "a", "option") and self.open and self.open[-1][0] == tag:
-            self._count(*self.open.pop(), -1)
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        # Headers inside an article hold its title, not the page's banner.
-        side = (tag in SIDE_TAGS and not (tag == "header" and self.counts["article"])
-                or tag not in ("body", "html", *ARTICLE_TAGS)
-                and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named)))
-        self.open.append((tag, side))
-        self._count(tag, side, 1)
+            self._close()
+        self.open.append((tag, self.part))
+        self._enter(tag, attrs)
+        self._count(tag, 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.block = None
         if any(t == tag for t, _ in self.open):
-            while self.open:
-                closed = self.open.pop()
-                self._count(*closed, -1)
-                if closed[0] == tag:
-                    break
+            while self._close() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if self.counts["silent"]:
@@ -127,12 +170,33 @@ class BlockParser(HTMLParser):
         if self.block is None:
             if not data.strip():
                 return
-            self.block = Block(int(self.counts["article"] > 0), int(self.counts["side"] > 0))
+            self.block = Block(int(self.counts["article"] > 0), self.part)
             self.blocks.append(self.block)
         words = len(data.split())
         self.block.parts.append(data)
         self.block.words += words
         self.block.linked += words * (self.counts["a"] > 0)
+        self.part.words += words * (self.counts["a"] == 0)
+
+    def close(self) -> None:
+        """End the page; parts that turn out to hold its article are no side parts.
+
+        These hold an article element that is not far shorter than the longest
+        one, as teasers are.  On pages without article elements, they hold most
+        of the words.
+        """
+        super().close()
+        page = self.parts[0]
+        for part in self.parts:
+            part.longest = part.words * (part.article and not part.comment)
+        for part in reversed(self.parts[1:]):
+            part.outer.words += part.words
+            if not part.fixed:
+                part.outer.longest = max(part.outer.longest, part.longest)
+        for part in self.parts[1:]:
+            holds = (4 * part.longest >= page.longest and part.longest > 0 if page.longest
+                     else 2 * part.words > page.words and not part.comment)
+            part.side = part.outer.side or part.side and (part.fixed or not holds)
 
 
 def grow(rows: list[tuple], depth: int):
@@ -176,7 +240,7 @@ def main_text(html: str | None) -> str:
     blocks = parser.blocks
     shape = [(0, 0.0), *[(b.words, b.linked / max(1, b.words)) for b in blocks], (0, 0.0)]
     kept = [b for k, b in enumerate(blocks)
-            if is_article((*shape[k + 1], *shape[k], *shape[k + 2], b.in_article, b.in_side))]
+            if is_article((*shape[k + 1], *shape[k], *shape[k + 2], b.in_article, int(b.part.side)))]
     return "\n".join(t for b in kept if (t := " ".join("".join(b.parts).split())))
 
 

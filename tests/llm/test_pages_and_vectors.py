@@ -23,6 +23,34 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='has-sidebar'><article><h1>Title</h1><p>Kept text</article></div>", "Title\nKept text"),
+    ("<main><div class='elementor-widget'><article><p>Kept text</article></div></main>", "Kept text"),
+    ("<body><form id=page><nav>Home</nav><main><p>Kept text</main><footer>us</footer></form>", "Kept text"),
+    ("<article><header class='entry-header'><h1>Title</h1></header><p>Kept text</article>", "Title\nKept text"),
+    ("<article><div class='entry-header'><h1>Title</h1></div><p>Kept text</article>", "Title\nKept text"),
+    ("<article><p><span class='share'>Share</span> and share alike</article>", "Share and share alike"),
+    (f"<form><div><p>{'word ' * 40}</p><p>{'next ' * 40}</div></form>",
+     f"{' '.join(['word'] * 40)}\n{' '.join(['next'] * 40)}"),
+    (f"<article><p>Kept<div class='social-history'><p>{'word ' * 90}</div></article>",
+     f"Kept\n{' '.join(['word'] * 90)}"),
+])
+def test_names_of_wrappers_do_not_hide_the_article(html, text):
+    assert main_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("beside", [
+    "<div class='related'><article><p>Short teaser</article></div>",
+    "<div id='comments'><article class='comment-body'><p>First!</article></div>",
+    "<aside><article><p>Short teaser</article></aside>",
+])
+def test_articles_beside_the_article_are_left_out(beside):
+    article = "<p>This is the long text of the page's own article."
+    text = "This is the long text of the page's own article."
+    assert main_text.main_text(f"<article>{article}</article>{beside}") == text
+    assert main_text.main_text(f"<main>{article}{beside}</main>") == text
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", "<article><p>a b"), (1, "u", "<article><p>a b"), (None, None, None)],
                                   "page_id long, url string, html string")
