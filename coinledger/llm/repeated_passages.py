@@ -183,6 +183,15 @@ def covered(group: list[tuple[bytes, int]]) -> Iterator[tuple[int, int, int, int
             p = end + 1
 
 
+def whole_characters(data: bytes, start: int, end: int) -> bytes:
+    """A stretch of UTF-8 text without the characters that its edges divide."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return data[start:end]
+
+
 def arrays(names: list[str], columns: list) -> pa.RecordBatch:
     return pa.record_batch(columns, names)
 
@@ -383,15 +392,16 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
     return spark.read.parquet(f"{run}/spans")
 
 
-def remove_repeats(docs: DataFrame, carry: list[str]) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: list[str], divide: bool = True) -> DataFrame:
     """Every document without its repeated passages.
 
     ``docs`` needs ``doc_id, text``.  The result has one row per input row:
     ``doc`` (its columns ``carry`` as a struct), ``n_bytes``, ``spans`` (maximal
     removed runs, start and end in bytes) and ``kept`` (the remaining bytes; a
-    cut may fall inside a character).  Repeats are judged on the texts as given.
-    Null texts are empty.  Rows that share an id do not remove from each other,
-    and rows without an id neither lose nor remove anything.
+    cut may fall inside a character, whose other bytes stay only with ``divide``).
+    Repeats are judged on the texts as given.  Null texts are empty.  Rows that
+    share an id do not remove from each other, and rows without an id neither
+    lose nor remove anything.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "repeated-passages")
@@ -415,7 +425,8 @@ def remove_repeats(docs: DataFrame, carry: list[str]) -> DataFrame:
                 edges = [0, *[x for r in runs for x in (r["start"], r["end"])], len(data)]
                 sizes.append(len(data))
                 spans.append(runs)
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                kept.append(b"".join(data[a:b] if divide else whole_characters(data, a, b)
+                                     for a, b in zip(edges[::2], edges[1::2], strict=True)))
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
             yield arrays(["doc", "n_bytes", "spans", "kept"],
                          [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)),

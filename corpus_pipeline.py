@@ -46,13 +46,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 50 bytes or more that an earlier one has.
 
-    Characters that a cut divides are left out.  A column ``n_chars`` follows
+    Characters that a cut divides are left out, all others stay.  A column ``n_chars`` follows
     the text.
     """
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(whole)
+    text = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.char_length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return remove_repeats(docs, docs.columns).select(
+    return remove_repeats(docs, docs.columns, divide=False).select(
         *[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinledger.llm import language, mixing, near_documents, packing, repeated_passages, toxicity
+from corpus_pipeline import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, doc string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so") for b in ("na", "ber", "tis", "dor", "vel", "gup")]
@@ -154,6 +155,15 @@ def test_repeated_passages_equal_brute_force(docs, rows, none):
     assert repeated_passages.remove_repeats(none, ["doc_id"]).count() == 0
 
 
+def test_cuts_take_only_the_characters_they_divide(spark):
+    # Invented texts.  The accented letters share a byte, so the repeat ends inside them; the
+    # replacement character stands in the text itself.
+    passage = prose(random.Random(7), 20)
+    texts = [(1, f"é{passage}é one"), (2, f"own \ufffd mark ũ{passage}è two")]
+    got = drop_repeated_passages(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert sorted(map(tuple, got.collect())) == [texts[0], (2, "own \ufffd mark  two")]
+
+
 def test_loser_tree_merges_front_coded_runs():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(rng.randint(0, 30)))
