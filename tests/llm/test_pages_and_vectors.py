@@ -67,15 +67,25 @@ def test_archives_round_trip(spark):
     run = new_run_dir(spark, "archive-test")
     archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{run}/warc", 3)
     archives.index_archives(spark, f"{run}/warc", f"{run}/index", lines_per_block=2)
-    got = {r.page_id: tuple(r)[1:] for r in archives.read_captures(spark, f"{run}/index").collect()}
+    urls = spark.createDataFrame([r[1:2] for r in rows], "url string")
+    lines = archives.look_up(spark, f"{run}/index", archives.url_keys(urls))
+    read_back = archives.read_captures(lines).collect()
+    assert len(read_back) == len(rows)
+    got = {r.page_id: tuple(r)[1:] for r in read_back}
     for page_id, _, html in rows:
         data = (html or "").encode()
         revisit = html == long and page_id != 5
         assert got[page_id] == (len(data), sha1(data).hexdigest(), "revisit" if revisit else "response",
                                 5 if revisit else None)
-    found = archives.find_captures(spark, f"{run}/index", "http://a.example/x")
-    assert sorted(f["WARC-Record-ID"] for f, _ in found) == ["<urn:page:1>", "<urn:page:7>"]
-    assert archives.find_captures(spark, f"{run}/index", "http://nowhere.example") == []
+
+    def found(url):
+        wanted = spark.createDataFrame([(url,)], "url string")
+        return sorted((r.page_id, bytes(r.payload).decode())
+                      for r in archives.find_captures(spark, f"{run}/index", wanted).collect())
+
+    assert found("http://a.example/x") == [(1, long), (7, "other" * 300)]  # page 1 revisits page 5
+    assert found("http://a.example/y z\r\n") == [(4, "short")]
+    assert found("http://nowhere.example") == []
 
 
 @pytest.fixture(scope="module")
