@@ -1,11 +1,9 @@
-"""Exact top-k by inner product over an impact-ordered index.
-
-Vectors become whole numbers, and the index holds them in segments of equal
-quantised impact: the leading digit of every component, base ``DIGIT``, then the
-rest.  A query's scores grow segment by segment, from the highest impacts down.
-What the segments not yet read can add to a score has a proven bound; the search
-stops for a vector only when even that bound leaves it below the scores of k
-others.  The vectors that remain are scored again exactly.
+"""Exact top-k by inner product over blocks of vectors.
+
+Vectors become whole numbers.  Every block is first multiplied by the leading
+digit of its components, base ``DIGIT``.  What the rest can add to a score has a
+proven bound; a vector is left out only when even that bound leaves it below the
+scores of k others.  The vectors that remain are scored again exactly.
 """
 
 from __future__ import annotations
@@ -33,8 +31,8 @@ def best_of(queries: np.ndarray, ids: np.ndarray, block: np.ndarray, block_ids:
             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query index, vector index and exact score of every possible member of a query's top k.
 
-    ``block`` is read as two impact segments.  After the first, the rest of a
-    component lies in [0, DIGIT), so a score can still change by known amounts.
+    After the leading digits of ``block``, the rest of a component lies in
+    [0, DIGIT), so a score can still change by known amounts.
     """
     high = np.floor(block / DIGIT)
     # Whole numbers below 2**24 are exact in single precision; beyond, double is used.
@@ -54,6 +52,20 @@ def best_of(queries: np.ndarray, ids: np.ndarray, block: np.ndarray, block_ids:
     return q, v, np.einsum("ij,ij->i", queries[q], block[v])
 
 
+def meet(queries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every group of queries with every block of its ``dims``.
+
+    The blocks of one length are dealt over all tasks, and the few queries are
+    copied to each.  The count of tasks is fixed: blocks are small to move but
+    long to score, so tasks must not be merged by their size.
+    """
+    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copied = queries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = blocks.withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+    return copied.repartition(parts, "dims", "salt").join(
+        dealt.repartition(parts, "dims", "salt"), ["dims", "salt"])
+
+
 def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
                block_rows: int = 4096, query_rows: int = 512) -> DataFrame:
     """Each query's ``k`` highest scores: ``query_id, rank, vec_id, score``.
@@ -107,7 +119,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     once = queries.dropDuplicates(["vec_id"]) if queries is not vectors else queries
     left = grouped(once, query_rows, 1).select("dims", F.col("ids").alias("query_ids"),
                                                F.col("numbers").alias("query_numbers"))
-    pairs = left.join(grouped(vectors, block_rows, 2), "dims").select(
+    pairs = meet(left, grouped(vectors, block_rows, 2)).select(
         "dims", "query_ids", "query_numbers", "ids", "numbers")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInArrow(score, "query_id long, vec_id long, score long")

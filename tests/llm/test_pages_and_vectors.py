@@ -6,6 +6,7 @@ from hashlib import sha1
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coinledger.llm import archives, main_text, near_vectors, top_scores
 from coinledger.session import new_run_dir
@@ -114,6 +115,14 @@ def test_top_scores_equal_brute_force(vectors):
     assert set(map(tuple, got.collect())) == expected
 
 
+def test_blocks_of_one_length_meet_queries_in_several_tasks(spark):
+    queries = spark.createDataFrame([(16, "a"), (16, "b"), (8, "c")], "dims int, query string")
+    blocks = spark.createDataFrame([(16, bytes([i])) for i in range(40)], "dims int, ids binary")
+    got = top_scores.meet(queries, blocks).select("query", "ids", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.query, bytes(r.ids)) for r in got) == [(q, bytes([i])) for q in "ab" for i in range(40)]
+    assert len({r.task for r in got}) > 1
+
+
 def test_near_vectors_equal_brute_force(vectors):
     rows, frame = vectors
     unit = np.array([r[1] for r in rows])
