@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A word is a run of bytes other than the space and the control characters tab to
 # carriage return.
@@ -23,3 +24,13 @@ def id_remainder(doc_id: str = "doc_id") -> Column:
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for rows that no model may learn from (null ids are never held out)."""
     return F.coalesce(id_remainder(doc_id) == 0, F.lit(False))
+
+
+def named(name: str) -> Column:
+    """A column by its exact name, whatever characters the name has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def schema_of(frame: DataFrame, names: list[str], more: str) -> StructType:
+    """Schema of a task's output: columns of ``frame`` as they are, then new ones written as SQL."""
+    return StructType([frame.schema[name] for name in names] + StructType.fromDDL(more).fields)
