@@ -13,62 +13,40 @@ re-evaluates a fetch or a parse, and every step can be rerun after a failure.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinledger.operators.series import series_differences
-from coinledger.plans.requests import archive_file_name, request_plan
+from coinledger.plans.requests import request_plan
 from coinledger.sources.snapshots import ACCEPTED_OUTCOMES as ACCEPTED
 from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
-from coinledger.sources.snapshots import (accepted, classify_attempts, newest_per_key, priced,
-                                          quarantine_rows)
-from coinledger.sources.store import (CoinStore, merge_months, monthly_extremes, versioned,
-                                      with_month_parts)
-
-
-def _priced_rows(classified: DataFrame) -> DataFrame:
-    return priced(classified).select("coin", "date", "price", F.col("body").alias("json"),
-                                     "fetched_at", "fetch_id")
-
-
-def newest_priced(classified: DataFrame) -> DataFrame:
-    """The newest priced attempt per (coin, date) of a classified batch, ready for an upsert."""
-    return newest_per_key(_priced_rows(classified), ["coin", "date"])
-
-
-def archive_rows(classified: DataFrame) -> DataFrame:
-    """Newest accepted attempt per (coin, date) as archive rows (priceless payloads included)."""
-    rows = accepted(classified).select("coin", "date", "fetch_id", "fetched_at", "body")
-    newest = newest_per_key(rows, ["coin", "date"])
-    return newest.withColumn("file_name", archive_file_name("coin", "date"))
+from coinledger.sources.snapshots import accepted, classify_attempts
+from coinledger.sources.store import CoinStore, month_filter, months_of, with_month_parts
 
 
 def ingest(store: CoinStore, snapshots: DataFrame, requests: DataFrame,
            batch_name: str | None = None) -> DataFrame:
     """Archive, quarantine and (for runs with ``load_db``) upsert a batch of snapshots.
 
-    The batch is classified once and staged, so each body is parsed once for
-    all three steps.  Rejected rows are kept under ``batch_name``, by default a
-    new one for each call; a repeated name replaces that batch.  Returns the resulting daily table (coin, date, price, json).
+    One pass parses each body and writes it to the store's log, of which the
+    archive and the quarantine are views; folding then writes the daily table.
+    A repeated ``batch_name`` replaces that batch, by default each call has a new
+    one.  Returns the resulting daily table (coin, date, price, json).
     """
-    classified = store.stage(classify_attempts(snapshots))
-    store.archive_bodies(archive_rows(classified))
-    store.append_quarantine(quarantine_rows(classified), batch_name or f"ingest-{uuid.uuid4().hex}")
-    loading = requests.where(F.col("load_db")).select("request_id")
-    updates = _priced_rows(classified.join(loading, "request_id", "left_semi"))
-    store.upsert_daily(newest_per_key(updates, ["coin", "date"]), refresh_months=True)
+    store.add_attempts(classify_attempts(snapshots), batch_name, requests.where(F.col("load_db")))
+    store.fold()
     return store.daily.read().select("coin", "date", "price", "json")
 
 
-def upsert_batch(store: CoinStore, snapshots: DataFrame) -> DataFrame:
-    """Upsert every priced snapshot of a batch into the daily table and refresh touched months.
+def upsert_batch(store: CoinStore, snapshots: DataFrame, fold: bool = True) -> None:
+    """Upsert every priced snapshot of a batch and refresh the months it touches.
 
-    Returns the touched (coin, year, month) keys.
+    Without ``fold`` the batch stays a small change beside the stored months, so
+    its cost does not depend on their size.
     """
-    updates = newest_per_key(_priced_rows(classify_attempts(snapshots)), ["coin", "date"])
-    return store.upsert_daily(updates, refresh_months=True)
+    store.add_attempts(classify_attempts(snapshots))
+    if fold:
+        store.fold()
 
 
 def daily_archive_run(store: CoinStore, snapshots: DataFrame, as_of) -> DataFrame:
@@ -77,15 +55,11 @@ def daily_archive_run(store: CoinStore, snapshots: DataFrame, as_of) -> DataFram
     Rejected attempts of that day go to the quarantine.  Returns the archived
     rows: coin, date, file_name, fetch_id, body.
     """
-    day = F.lit(as_of).cast("date")
-    classified = classify_attempts(snapshots)
-    of_day = classified.where(F.col("date") == day)
-    rows = archive_rows(of_day)
-    store.archive_bodies(rows)
+    of_day = classify_attempts(snapshots).where(F.col("date") == F.lit(as_of).cast("date"))
+    store.add_attempts(of_day, f"archive-{as_of}", loading=False)
+    rows = store.archived(as_of)
     store.write_day_files(rows, str(as_of))
-    store.append_quarantine(quarantine_rows(of_day), f"archive-{as_of}")
-    return (store.archive.read().where(F.col("date") == day)
-            .select("coin", "date", "file_name", "fetch_id", "body"))
+    return rows.select("coin", "date", "file_name", "fetch_id", "body")
 
 
 def daily_report(store: CoinStore, snapshots: DataFrame, catalog: DataFrame, as_of,
@@ -98,12 +72,10 @@ def daily_report(store: CoinStore, snapshots: DataFrame, catalog: DataFrame, as_
     """
     day = F.lit(as_of).cast("date")
     window = snapshots.where(F.col("status") == 200)
-    classified = classify_attempts(window).where(
-        (F.col("date") >= F.date_sub(day, 30)) & (F.col("date") <= day))
-    updates = newest_per_key(_priced_rows(classified), ["coin", "date"])
-    store.upsert_daily(updates, refresh_months=True)
+    store.add_attempts(classify_attempts(window).where(
+        (F.col("date") >= F.date_sub(day, 30)) & (F.col("date") <= day)))
 
-    daily = store.daily.read()
+    daily = store.daily.read(payload=False)
     tracked = catalog.where(F.col("tracked")).select("coin")
     present = daily.where(F.col("date") == day).select("coin").distinct()
     ready = tracked.join(present, "coin", "left_semi")
@@ -114,40 +86,21 @@ def daily_report(store: CoinStore, snapshots: DataFrame, catalog: DataFrame, as_
     return report, not_ready
 
 
-def rebuilt_months(snapshots: DataFrame, daily: DataFrame, months_table: DataFrame,
-                   chosen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The daily rows and monthly table after replaying every snapshot into chosen months.
-
-    ``chosen`` holds (year, month); by default every month with a priced
-    snapshot.  Returns ``(daily_rows_of_chosen_months, monthly_table)``.
-    """
-    updates = with_month_parts(newest_per_key(_priced_rows(classify_attempts(snapshots)),
-                                              ["coin", "date"]))
-    if chosen is None:
-        chosen = updates.select("year", "month").distinct()
-    updates = updates.join(chosen, ["year", "month"], "left_semi")
-    stored = versioned(daily).join(chosen, ["year", "month"], "left_semi")
-    replaced = stored.join(updates.select("coin", "date"), ["coin", "date"], "left_anti")
-    rebuilt = replaced.unionByName(updates)
-    recomputed = monthly_extremes(rebuilt)
-    return rebuilt, merge_months(months_table.select("coin", "year", "month", "min_price",
-                                                     "max_price"), recomputed)
-
-
 def rebuild_months(store: CoinStore, snapshots: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """Rewrite the chosen months of both stored tables from the snapshots; safe to rerun.
+    """Replay the snapshots into chosen months of both stored tables; safe to rerun.
 
+    ``chosen`` holds (year, month); by default every month with a priced
+    snapshot.  The extremes of every coin in those months are computed anew.
     Returns the whole monthly table afterwards.
     """
-    daily = store.daily.read()
-    months = store.months.read()
-    rebuilt, _ = rebuilt_months(snapshots, daily, months, chosen)
-    staged_months = rebuilt.select("year", "month").distinct().collect()
-    keys = [(r["year"], r["month"]) for r in staged_months]
-    if keys:
-        store.daily.replace_months(versioned(rebuilt.drop("year", "month")))
-        recomputed = monthly_extremes(store.daily.read_months(keys))
-        store.months.replace_months(merge_months(store.months.read_months(keys), recomputed))
+    replayed = classify_attempts(snapshots)
+    if chosen is not None:
+        replayed = with_month_parts(replayed).where(month_filter(months_of(chosen)))
+    store.add_attempts(replayed, refresh_months=False)
+    changes = store.daily.changes()
+    touched = chosen if chosen is not None else changes.select("year", "month").distinct()
+    store.refresh_months(touched, all_coins=True)
+    store.fold()
     return store.months.read().select("coin", "year", "month", "min_price", "max_price")
 
 
@@ -294,7 +247,7 @@ def backfill_until_complete(store: CoinStore, requests: DataFrame, fetch, run_di
     before the run, ``arrived`` or ``missing``), arrived_round (null unless it
     arrived) and n_attempts.
     """
-    stored = (store.daily.read().where(F.col("price").isNotNull())
+    stored = (store.daily.read(payload=False).where(F.col("price").isNotNull())
               .select("coin", "date", F.lit(True).alias("stored")))
     (request_plan(requests).join(requests.select("request_id", "workers"), "request_id")
      .join(stored, ["coin", "date"], "left").write.parquet(f"{run_dir}/plan"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinledger.sources.snapshots import accepted, classify_attempts, priced
+from coinledger.sources.snapshots import accepted, classify_attempts, distinct_attempts, priced
 
 # The newest stored (coin, date), smallest coin on ties: default key of the lookups.
 _NEWEST_KEY = "(SELECT coin, date FROM coin_daily ORDER BY date DESC, coin LIMIT 1)"
@@ -54,16 +54,14 @@ def daily_rows(snapshots: DataFrame) -> DataFrame:
     Coin and date come from the request, never from the body; the price is
     null when the payload carries no USD number.  One row per ``fetch_id``.
     """
-    out = accepted(classify_attempts(snapshots)).select(
+    return accepted(classify_attempts(distinct_attempts(snapshots))).select(
         "fetch_id", "coin", "date", "price", F.col("body").alias("json"))
-    return out.dropDuplicates(["fetch_id"])
 
 
 def drop_missing_price(snapshots: DataFrame) -> DataFrame:
     """Accepted snapshots that carry a USD price (zero included), one row per ``fetch_id``."""
-    out = priced(classify_attempts(snapshots)).select(
+    return priced(classify_attempts(distinct_attempts(snapshots))).select(
         "fetch_id", "coin", "date", "price", F.col("body").alias("json"))
-    return out.dropDuplicates(["fetch_id"])
 
 
 def usd_prices(snapshots: DataFrame) -> DataFrame:

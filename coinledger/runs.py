@@ -26,7 +26,7 @@ from coinledger.operators import (audits, daily as daily_ops, drops, history, ma
 from coinledger.plans import requests as plans
 from coinledger.session import new_run_dir
 from coinledger.sources import archive
-from coinledger.sources.snapshots import classify_attempts, quarantine_rows
+from coinledger.sources.snapshots import classify_attempts
 from coinledger.sources.store import CoinStore
 from coinledger.sources.tables import read_table, table_scan as scan
 from coinledger.streaming.jobs import SnapshotStreamJobs, run_until_caught_up, snapshot_stream
@@ -260,25 +260,20 @@ def fetch_failure_summary(spark, folder):
 def snapshot_validation(spark, folder):
     """Every attempt's outcome; attempts other than ``ok`` are written to a quarantine table."""
     classified = classify_attempts(_t(spark, folder, "coin_snapshots"), parse_all_bodies=True)
-    out = classified.select("fetch_id", "coin", "date", "status", "outcome", "id_mismatch") \
-        .dropDuplicates(["fetch_id"])
-    store = _store(spark, folder, "snapshot-validation", with_tables=False)
-    path = f"{store.root}/validation"
-    out.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    rejected = classified.where(F.col("outcome") != "ok").select(
-        "fetch_id", "coin", "day", "status", F.col("outcome").alias("reason")).dropDuplicates(["fetch_id"])
-    store.append_quarantine(rejected, "validation")
-    return written
+    root = new_run_dir(spark, "snapshot-validation")
+    columns = ["fetch_id", "coin", "day", "date", "status", "outcome", "id_mismatch"]
+    classified.select(columns).dropDuplicates(["fetch_id"]).write.parquet(f"{root}/validation")
+    checked = spark.read.parquet(f"{root}/validation")
+    checked.where("outcome <> 'ok'").select("fetch_id", "coin", "day", "status", F.col("outcome").alias("reason")) \
+        .write.parquet(f"{root}/quarantine")
+    return checked.drop("day")
 
 
 def quarantine_failures(spark, folder):
     """Rejected attempts with their reason, as kept in the quarantine; accepted ones are loaded."""
     store = _store(spark, folder, "quarantine", with_tables=False)
-    classified = store.stage(classify_attempts(_t(spark, folder, "coin_snapshots")))
-    store.append_quarantine(quarantine_rows(classified), "all")
-    store.upsert_daily(jobs.newest_priced(classified), refresh_months=True)
-    return store.read_quarantine().drop("batch")
+    jobs.upsert_batch(store, _t(spark, folder, "coin_snapshots"), fold=False)
+    return store.read_quarantine()
 
 
 def raw_archive_scan(spark, folder):
@@ -287,8 +282,8 @@ def raw_archive_scan(spark, folder):
 
 def raw_archive_write(spark, folder):
     store = _store(spark, folder, "archive", with_tables=False)
-    store.archive_bodies(jobs.archive_rows(classify_attempts(_t(spark, folder, "coin_snapshots"))))
-    return store.archive.read().select("coin", "date", "file_name", "fetch_id", "body")
+    store.add_attempts(classify_attempts(_t(spark, folder, "coin_snapshots")), loading=False)
+    return store.archived().select("coin", "date", "file_name", "fetch_id", "body")
 
 
 # -- request planning --------------------------------------------------------------------
@@ -346,7 +341,7 @@ def upsert_daily(spark, folder):
 
 def upsert_monthly(spark, folder):
     store = _store(spark, folder, "upsert-monthly")
-    jobs.upsert_batch(store, _t(spark, folder, "coin_snapshots"))
+    jobs.upsert_batch(store, _t(spark, folder, "coin_snapshots"), fold=False)
     return store.months.read().select("coin", "year", "month", "min_price", "max_price")
 
 
@@ -403,31 +398,28 @@ def stream_ingest(spark, folder):
 
 
 def stream_upsert(spark, folder):
-    store, _ = _stream(spark, folder, "stream-upsert", True, archive=False,
-                       quarantine=False, refresh_months=True)
+    store, _ = _stream(spark, folder, "stream-upsert", True, refresh_months=True)
     return store.daily.read().select("coin", "date", "price", "json")
 
 
 def stream_monthly_refresh(spark, folder):
-    store, _ = _stream(spark, folder, "stream-months", True, archive=False,
-                       quarantine=False, refresh_months=True)
+    store, _ = _stream(spark, folder, "stream-months", True, refresh_months=True)
     return store.months.read().select("coin", "year", "month", "min_price", "max_price")
 
 
 def stream_quarantine(spark, folder):
-    _, sj = _stream(spark, folder, "stream-quarantine", False, archive=False, upsert=False)
+    _, sj = _stream(spark, folder, "stream-quarantine", False, upsert=False)
     return sj.quarantined()
 
 
 def stream_archive(spark, folder):
-    _, sj = _stream(spark, folder, "stream-archive", False, quarantine=False, upsert=False)
+    _, sj = _stream(spark, folder, "stream-archive", False, upsert=False)
     return sj.archived()
 
 
 def stream_readiness(spark, folder):
     as_of = latest_snapshot_day(spark, folder)
-    store, sj = _stream(spark, folder, "stream-readiness", False, archive=False,
-                        quarantine=False, upsert=False, as_of=as_of)
+    store, sj = _stream(spark, folder, "stream-readiness", False, upsert=False)
     return sj.readiness(_t(spark, folder, "coin_catalog"), _t(spark, folder, "coin_daily"), as_of)
 
 

@@ -1,7 +1,7 @@
 """The raw snapshot archive: one JSON document per coin and day.
 
-Snapshots are archived as rows of a Parquet table partitioned by month
-(``CoinStore.archive``), one row per ``<coin>_<yyyy-MM-dd>.json`` document, so
+Snapshots are archived as rows of the store's attempt log
+(``CoinStore.archived``), one row per ``<coin>_<yyyy-MM-dd>.json`` document, so
 the archive never turns into billions of tiny files.  Folders of individual
 ``<coin>_<date>.json`` files, as older tooling writes them, are read with
 :func:`read_archive_files`; the coin and date come from the file name, never
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinledger.functions.dates import parse_date_text
+from coinledger.sources.snapshots import distinct_attempts
 
 # <coin>_<date>.json, the coin being everything before the last underscore.
 FILE_NAME_PATTERN = r"^(.*)_([^_]*)\.json$"
@@ -46,8 +47,7 @@ def scan_snapshot_files(snapshots: DataFrame) -> DataFrame:
 
     One row per ``fetch_id``: fetch_id, coin, date, json.  Bodies are not validated.
     """
-    named = (snapshots.where(F.col("status") == 200)
+    named = (distinct_attempts(snapshots).where(F.col("status") == 200)
              .select("fetch_id", F.concat(F.col("coin"), F.lit("_"), F.col("day"),
                                           F.lit(".json")).alias("file_name"), "body"))
-    return from_file_names(named).select("fetch_id", "coin", "date", "json") \
-        .dropDuplicates(["fetch_id"])
+    return from_file_names(named).select("fetch_id", "coin", "date", "json")

@@ -2,8 +2,8 @@
 
 Fetching is a side effect, so a fetch runs once and its attempts are written
 before anything reads them.  The plan is split into ``workers`` partitions;
-each partition sends its requests one after another with a pause between
-them, so the request rate is bounded by ``workers / pause_seconds`` whatever
+each partition sends its requests one after another with a pause before
+each, so the request rate is bounded by ``workers / pause_seconds`` whatever
 the size of the cluster.  Retryable answers (rate limiting, server errors,
 timeouts) are retried a bounded number of times, and every attempt comes back
 as a row shaped like ``coin_snapshots``: failures are data, not exceptions.
@@ -17,6 +17,7 @@ appear in a column.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinledger.functions.dates import iso_date
+from coinledger.sources.store import complete_folders
 
 ATTEMPT_SCHEMA = ("fetch_id BIGINT, request_id BIGINT, coin STRING, day STRING, "
                   "fetched_at TIMESTAMP, status INT, body STRING, error STRING")
@@ -67,10 +69,9 @@ def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
     ``workers``, that limit holds for each run by itself instead.  Attempts are
     numbered from ``first_attempt``, so that a later round gets ids of its own.
     Returns one row per attempt (``ATTEMPT_SCHEMA``).  The result is lazy:
-    write it once (see :func:`fetch_to`) before using it twice.
+    write it once (see :func:`fetch_in_slices`) before using it twice.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
         for batch in batches:
             out = []
             for req in batch.itertuples(index=False):
@@ -78,9 +79,7 @@ def fetch_history(plan: DataFrame, transport: Transport, workers: int = 3,
                     yield pd.DataFrame(out, columns=names)
                     out = []
                 for attempt in range(first_attempt, first_attempt + max_attempts):
-                    if not first and pause_seconds:
-                        time.sleep(pause_seconds)
-                    first = False
+                    time.sleep(pause_seconds)
                     status, body, error = None, None, None
                     try:
                         status, body = transport(req.url)
@@ -119,10 +118,25 @@ def service_fetcher(transport: Transport, address: Callable[[DataFrame, int], Da
     return fetch
 
 
-def fetch_to(attempts: DataFrame, path: str) -> DataFrame:
-    """Run a fetch once, write its attempts and return them read back."""
-    attempts.write.mode("overwrite").parquet(path)
-    return attempts.sparkSession.read.schema(ATTEMPT_SCHEMA).parquet(path)
+def fetch_in_slices(plan: DataFrame, transport: Transport, path: str, workers: int = 3,
+                    calls_per_task: int = 100, **settings) -> DataFrame:
+    """Fetch a plan slice by slice, writing each slice's attempts under ``path`` before the next.
+
+    A slice gives each of the ``workers`` tasks about ``calls_per_task`` planned
+    days.  A lost executor repeats at most its part of one slice, and a job
+    started again with the same plan and ``path`` goes on after the last slice
+    written.  ``settings`` are those of :func:`fetch_history`.  Returns all
+    attempts read back.
+    """
+    spark = plan.sparkSession
+    slices = max(1, -(-plan.count() // (workers * calls_per_task)))
+    number = F.pmod(F.xxhash64("request_id", "coin", "date"), F.lit(slices))
+    for k in range(slices):
+        name = f"{path}/slice-{k}-of-{slices}"
+        if not complete_folders(spark, f"{name}-*"):
+            fetch_history(plan.where(number == k), transport, workers, **settings) \
+                .write.parquet(f"{name}-{uuid.uuid4().hex[:8]}")
+    return spark.read.schema(ATTEMPT_SCHEMA).parquet(*complete_folders(spark, f"{path}/slice-*-of-{slices}-*"))
 
 
 def replay_fetcher(recorded: DataFrame, stage_path: str | None = None

@@ -30,6 +30,7 @@ from coinledger.functions.dates import parse_date_text
 from coinledger.functions.payload import (PRICE_PATH, is_json_number, is_json_object,
                                           is_missing_or_null, parse_body,
                                           variant_at, with_fields)
+from coinledger.sources.copies import keep_first, with_place
 
 ACCEPTED_OUTCOMES = ("ok", "no_market_data", "no_usd_price")
 REJECT_REASONS = ("bad_date", "timeout", "http_error", "bad_json")
@@ -92,24 +93,9 @@ def newest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def priced_daily_rows(snapshots: DataFrame) -> DataFrame:
-    """Newest priced snapshot per (coin, date) as daily rows with their version.
-
-    Columns: coin, date, price, json, fetched_at, fetch_id.  Pricing is decided
-    before choosing the newest, so a later priceless answer never hides an
-    earlier priced one.
-    """
-    rows = (priced(classify_attempts(snapshots))
-            .select("coin", "date", "price", F.col("body").alias("json"),
-                    "fetched_at", "fetch_id"))
-    return newest_per_key(rows, ["coin", "date"])
-
-
-def quarantine_rows(classified: DataFrame, reasons=REJECT_REASONS) -> DataFrame:
-    """Rejected attempts, one row per ``fetch_id``: fetch_id, coin, day, status, reason."""
-    return (classified.where(F.col("outcome").isin(*reasons))
-            .select("fetch_id", "coin", "day", "status", F.col("outcome").alias("reason"))
-            .dropDuplicates(["fetch_id"]))
+def distinct_attempts(snapshots: DataFrame) -> DataFrame:
+    """Each attempt once, whatever copies its table holds, before any body is parsed."""
+    return keep_first(with_place(snapshots), ["fetch_id"])
 
 
 def _duck_date(column: str) -> str:

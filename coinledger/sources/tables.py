@@ -20,7 +20,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table of a table folder, read with its declared schema."""
+    """One stored table of a table folder, read with its declared schema.
+
+    A payload that repeats a key is still one JSON object, so the session is set
+    to parse it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 

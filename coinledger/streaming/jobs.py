@@ -2,14 +2,12 @@
 
 Each job reads the snapshot files with ``readStream`` and handles every
 micro-batch in ``foreachBatch``.  Progress lives in the checkpoint folder, so
-a stopped job resumes where it left off.  Every batch write is idempotent:
-
-* appends go to a folder named after the batch id and are rewritten whole if
-  the batch is replayed after a failure, and rows already stored by earlier
-  batches are skipped with an anti-join on ``fetch_id`` limited to the months
-  the batch touches (copies of a row may arrive in different batches);
-* upserts replace a stored row only with a newer version, so a replayed or
-  late batch never overrides newer data.
+a stopped job resumes where it left off.  A batch is one write to the store's
+log under the batch's name.  Replayed after a failure, it replaces that batch,
+and copies of an attempt in other batches are left out when the log is read.  So
+no batch reads what earlier ones wrote, a small batch writes a small file
+whatever month it corrects, and a replayed or late batch never overrides newer
+data.
 
 There is no watermark: a correction of any age is accepted, and nothing is
 dropped for arriving late.  Streaming ``min``/``max`` state could not retract
@@ -27,9 +25,9 @@ from pyspark.sql import functions as F
 from coinledger.jobs import UPSERT_DAILY_SQL, UPSERT_MONTHLY_SQL
 from coinledger.schemas import SNAPSHOTS
 from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
-from coinledger.sources.snapshots import (ACCEPTED_OUTCOMES, REJECT_REASONS, accepted,
-                                          classify_attempts, newest_per_key, priced)
-from coinledger.sources.store import CoinStore, exists, month_filter, with_month_parts
+from coinledger.sources.copies import keep_first
+from coinledger.sources.snapshots import ACCEPTED_OUTCOMES, REJECT_REASONS, classify_attempts
+from coinledger.sources.store import CoinStore
 
 STREAM_REASONS = REJECT_REASONS + ("no_market_data", "no_usd_price")
 
@@ -57,120 +55,40 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise query.exception()
 
 
-class _AppendLog:
-    """An append-only Parquet log keyed by ``fetch_id``, one folder per batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def read(self) -> DataFrame:
-        full = self.schema + ", batch BIGINT"
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.path)
-
-    def append(self, rows: DataFrame, batch_id: int, months=None) -> None:
-        """Add rows whose ``fetch_id`` no earlier batch stored; rewriting a batch replaces it."""
-        earlier = self.read().where(F.col("batch") != batch_id)
-        if months is not None:
-            if not months:
-                return
-            earlier = earlier.where(month_filter(months))
-        fresh = rows.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-
-def _months_of(df: DataFrame) -> list[tuple[int, int]]:
-    rows = df.select("year", "month").distinct().collect()
-    return [(r["year"], r["month"]) for r in rows if r["year"] is not None]
-
-
 class SnapshotStreamJobs:
-    """Streaming handlers bound to one :class:`CoinStore`."""
-
-    ARCHIVE_LOG = ("fetch_id BIGINT, coin STRING, date DATE, fetched_at TIMESTAMP, body STRING, "
-                   "year INT, month INT")
-    QUARANTINE_LOG = "fetch_id BIGINT, coin STRING, day STRING, status INT, reason STRING"
+    """Streaming handlers bound to one :class:`CoinStore`; ``name`` sets this stream's batches apart."""
 
-    def __init__(self, store: CoinStore):
+    def __init__(self, store: CoinStore, name: str = "stream"):
         self.store = store
-        self.spark = store.spark
-        self.archive_log = _AppendLog(self.spark, f"{store.root}/archive_log", self.ARCHIVE_LOG)
-        self.quarantine_log = _AppendLog(self.spark, f"{store.root}/quarantine_log",
-                                         self.QUARANTINE_LOG)
-        self.readiness_path = f"{store.root}/readiness"
-
-    # -- per-batch steps ---------------------------------------------------------------
-    def _stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Classify the batch once and keep the result for the steps that follow."""
-        path = f"{self.store.root}/_staging/stream-batch={batch_id}"
-        classify_attempts(batch).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def archive_step(self, classified: DataFrame, batch_id: int) -> None:
-        rows = with_month_parts(accepted(classified).select(
-            "fetch_id", "coin", "date", "fetched_at", "body")).dropDuplicates(["fetch_id"])
-        self.archive_log.append(rows, batch_id, _months_of(rows))
-
-    def quarantine_step(self, classified: DataFrame, batch_id: int,
-                        reasons=STREAM_REASONS) -> None:
-        rows = (classified.where(F.col("outcome").isin(*reasons))
-                .select("fetch_id", "coin", "day", "status", F.col("outcome").alias("reason"))
-                .dropDuplicates(["fetch_id"]))
-        self.quarantine_log.append(rows, batch_id)
-
-    def upsert_step(self, classified: DataFrame, refresh_months: bool) -> None:
-        updates = newest_per_key(
-            priced(classified).select("coin", "date", "price", F.col("body").alias("json"),
-                                      "fetched_at", "fetch_id"), ["coin", "date"])
-        self.store.upsert_daily(updates, refresh_months=refresh_months)
-
-    def readiness_step(self, classified: DataFrame, batch_id: int, as_of) -> None:
-        day = F.lit(as_of).cast("date")
-        firsts = (priced(classified).where(F.col("date") == day)
-                  .groupBy("coin").agg(F.min("fetched_at").alias("first_priced_at")))
-        schema = "coin STRING, first_priced_at TIMESTAMP"
-        prior = (self.spark.read.schema(schema).parquet(self.readiness_path)
-                 if exists(self.spark, self.readiness_path)
-                 else self.spark.createDataFrame([], schema))
-        merged = prior.unionByName(firsts).groupBy("coin").agg(
-            F.min("first_priced_at").alias("first_priced_at"))
-        staging = f"{self.store.root}/_staging/readiness-{batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(schema).parquet(staging).write.mode("overwrite") \
-            .parquet(self.readiness_path)
-
-    # -- handlers ----------------------------------------------------------------------
-    def ingest_handler(self, archive: bool = True, quarantine: bool = True,
-                       upsert: bool = True, refresh_months: bool = False,
-                       as_of=None) -> Callable[[DataFrame, int], None]:
+        self.name = name
+
+    def ingest_handler(self, upsert: bool = True, refresh_months: bool = False,
+                       fold_every: int | None = None) -> Callable[[DataFrame, int], None]:
+        """Log each batch and, with ``upsert``, let its priced snapshots into the daily table.
+
+        ``fold_every`` merges the gathered changes into the stored months after
+        every so many batches; without it, :meth:`CoinStore.fold` is a job of its own.
+        """
         def handle(batch: DataFrame, batch_id: int) -> None:
-            classified = self._stage(batch, batch_id)
-            if archive:
-                self.archive_step(classified, batch_id)
-            if quarantine:
-                self.quarantine_step(classified, batch_id)
-            if upsert:
-                self.upsert_step(classified, refresh_months)
-            if as_of is not None:
-                self.readiness_step(classified, batch_id, as_of)
+            self.store.add_attempts(classify_attempts(batch), f"{self.name}-{batch_id}", upsert, refresh_months)
+            if fold_every and (batch_id + 1) % fold_every == 0:
+                self.store.fold()
         return handle
 
     # -- results -----------------------------------------------------------------------
     def archived(self) -> DataFrame:
-        return self.archive_log.read().select("fetch_id", "coin", "date", "fetched_at", "body")
+        """Every accepted attempt once, in whatever batches its copies arrived."""
+        accepted = self.store.attempts(ACCEPTED_OUTCOMES)
+        return keep_first(accepted, ["fetch_id"]).select("fetch_id", "coin", "date", "fetched_at", "body")
 
     def quarantined(self) -> DataFrame:
-        return self.quarantine_log.read().select("fetch_id", "coin", "day", "status", "reason")
+        return self.store.read_quarantine(STREAM_REASONS)
 
     def readiness(self, catalog: DataFrame, daily: DataFrame, as_of) -> DataFrame:
+        """Whether each tracked coin has a stored row or a logged price for ``as_of``, and since when."""
         day = F.lit(as_of).cast("date")
-        schema = "coin STRING, first_priced_at TIMESTAMP"
-        firsts = (self.spark.read.schema(schema).parquet(self.readiness_path)
-                  if exists(self.spark, self.readiness_path)
-                  else self.spark.createDataFrame([], schema))
+        firsts = (self.store.attempts(("ok",)).where(F.col("date") == day)
+                  .groupBy("coin").agg(F.min("fetched_at").alias("first_priced_at")))
         stored = daily.where(F.col("date") == day).select("coin").distinct() \
             .withColumn("_stored", F.lit(True))
         tracked = catalog.where(F.col("tracked")).select("coin")

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
+import uuid
+from collections import Counter
+
+import pytest
 
 from coinledger import jobs
 from coinledger.schemas import REQUESTS
-from coinledger.session import new_run_dir
-from coinledger.sources.fetch import fetch_history, service_fetcher
+from coinledger.session import new_run_dir, shared_dir
+from coinledger.sources.fetch import fetch_history, fetch_in_slices, service_fetcher
 from coinledger.sources.store import CoinStore
 from tests.helpers import payload
 
@@ -44,7 +50,7 @@ def test_fetches_archives_and_loads(spark):
     daily, failed = jobs.fetch_and_load(store, requests, service(spark), f"{store.root}/fetch")
     assert sorted((r.coin, r.date.day, r.price) for r in daily.collect()) == [("a", 1, 5.0), ("a", 2, 5.0)]
     assert [(r.request_id, r.coin, r.date.day) for r in failed.collect()] == [(1, "a", 3)]
-    assert sorted((r.coin, r.date.day) for r in store.archive.read().collect()) == [("a", 1), ("a", 2), ("b", 1)]
+    assert sorted((r.coin, r.date.day) for r in store.archived().collect()) == [("a", 1), ("a", 2), ("b", 1)]
     assert [tuple(r) for r in store.months.read().select("coin", "min_price", "max_price").collect()] \
         == [("a", 5.0, 5.0)]
     assert store.read_quarantine().count() == 3  # the cut answer and two timeouts
@@ -58,7 +64,30 @@ def test_fetches_archives_and_loads(spark):
 def test_each_run_keeps_to_its_workers_and_pauses(spark):
     plan = spark.range(12).selectExpr("1L AS request_id", "'a' AS coin", "1 AS workers", "'x' AS url",
                                       "date_add(DATE'2024-01-01', CAST(id AS INT)) AS date")
+    started = dt.datetime.now()
     attempts = fetch_history(plan, lambda url: (200, "{}"), pause_seconds=0.05).collect()
+    assert dt.datetime.now() - started >= dt.timedelta(seconds=0.05) * len(attempts)  # before the first call too
     times = sorted(r.fetched_at for r in attempts)
     assert len({r.fetch_id for r in attempts}) == 12
     assert min(b - a for a, b in zip(times, times[1:], strict=False)) >= dt.timedelta(seconds=0.05)
+
+
+def test_a_stopped_fetch_goes_on_after_its_last_slice(spark):
+    """The made-up service notes each call as a file and goes down after 12 of them."""
+    folder = tempfile.mkdtemp(prefix="calls-", dir=shared_dir(spark).removeprefix("file://"))
+    plan = spark.range(24).selectExpr("1L AS request_id", "'a' AS coin", "CAST(id AS STRING) AS url",
+                                      "date_add(DATE'2024-01-01', CAST(id AS INT)) AS date")
+
+    def transport(url, most=12):
+        if len(os.listdir(folder)) >= most:
+            raise SystemExit("the executor is lost")
+        open(f"{folder}/{url}-{uuid.uuid4().hex}", "w").close()
+        return 200, "{}"
+
+    path = new_run_dir(spark, "slices")
+    with pytest.raises(Exception, match="lost|SystemExit|exited"):
+        fetch_in_slices(plan, transport, path, workers=1, calls_per_task=4)
+    rows = fetch_in_slices(plan, lambda url: transport(url, 1000), path, workers=1, calls_per_task=4)
+    assert rows.count() == rows.select("day").distinct().count() == 24
+    calls = Counter(name.split("-")[0] for name in os.listdir(folder))
+    assert len(calls) == 24 and sum(calls.values()) < 24 + 12

@@ -7,13 +7,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from coinledger import jobs
+from coinledger import jobs, runs
 from coinledger.functions.payload import is_json_object, parse_body, usd_price
 from coinledger.operators.audits import approx_coins_loaded_per_day
 from coinledger.operators.drops import increase_after_drop, max_market_cap
+from coinledger.schemas import DAILY, SNAPSHOTS
 from coinledger.session import new_run_dir
 from coinledger.sources.fetch import attempt_id
 from coinledger.sources.store import CoinStore
+from tests.helpers import payload, ts
 
 PRICED = '{"market_data": {"current_price": {"usd": 5}}}'
 
@@ -85,3 +87,21 @@ def test_an_archive_run_writes_one_file_per_coin(spark):
     jobs.daily_archive_run(store, snapshots(spark, 1, 1, 1), dt.date(2024, 1, 5))
     files = spark.read.text(f"{store.root}/files/date=2024-01-05").select("value", "coin", F.input_file_name())
     assert [(r.coin, "market_data" in r.value) for r in files.collect()] == [("c", True)]
+
+
+@pytest.mark.parametrize("job", ["usd_price", "market_ranking", "currency_prices", "daily_key_audit",
+                                 "payload_currency_drift"])
+def test_a_repeated_key_is_read_whatever_the_session_says(spark, job):
+    """Results must not depend on which job ran before."""
+    folder = new_run_dir(spark, "repeated-key")
+    body = payload("a", 5.0).replace('"usd": 5.0', '"usd": 4.0, "usd": 5.0', 1)
+    spark.createDataFrame([(1, 1, "a", "2024-01-01", ts(0), 200, body)], SNAPSHOTS) \
+        .write.parquet(f"{folder}/coin_snapshots.parquet")
+    spark.createDataFrame([("a", dt.date(2024, 1, 1), 5.0, body)], DAILY).write.parquet(f"{folder}/coin_daily.parquet")
+    found = []
+    for setting in ("false", "true"):
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", setting)
+        found.append(sorted(map(str, getattr(runs, job)(spark, folder).collect())))
+    assert found[0] == found[1]
+    if job == "usd_price":
+        assert "5.0" in found[0][0]

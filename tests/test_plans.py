@@ -55,3 +55,15 @@ def test_aggregates_read_only_needed_columns(spark, sf001):
 def test_payload_parsed_once(spark, sf001):
     plan = _plan(runs.drop_missing_price(spark, sf001))
     assert plan.count("parseJson") == 1, plan
+
+
+@pytest.mark.parametrize("name", ["daily_rows", "drop_missing_price", "raw_archive_scan"])
+def test_removing_copies_shuffles_no_body(spark, sf001, name):
+    df = getattr(runs, name)(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan()
+    text = final.toString().split("== Initial Plan ==")[0]
+    shuffled = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
+    assert shuffled and all("fetch_id" in line for line in shuffled)
+    # The scan under the shuffle reads keys only; the one with bodies feeds the join where it is.
+    assert sorted("body" in schema for schema in re.findall(r"ReadSchema: (\S+)", text)) == [False, True]
