@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinledger.llm.tables import held_out, read
+from coinledger.llm.tables import held_out, named, read, schema_of
 
 BINS = 4096
-LETTER = re.compile(r"[^\W\d_]")
+# Python's \w also holds signs that are numbers but not digits, such as ½ and ².
+WORD_SIGN = re.compile(r"[^\W\d_]")
 # ASCII digits, punctuation and white space all separate words.
 TO_SPACE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -35,6 +36,10 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def has_letter(text: str) -> bool:
+    return any(sign.group().isalpha() for sign in WORD_SIGN.finditer(text))
+
+
 def trigram_counts(text: str) -> np.ndarray:
     """Damped counts of a text's trigram bins; runs of separators count as one."""
     words = b" " + b" ".join(text.lower().encode("utf-8", "replace").translate(TO_SPACE).split()) + b" "
@@ -78,7 +83,7 @@ def fit(docs: DataFrame, per_language: int = 400, most_rows: int = 8000,
         for batch in batches:
             rows = [(lang.as_py(), trigram_counts(text.as_py()).tobytes())
                     for lang, text in zip(batch.column(0), batch.column(1), strict=True)
-                    if LETTER.search(text.as_py())]
+                    if has_letter(text.as_py())]
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()),
                                    pa.array([r[1] for r in rows], pa.binary())], ["lang", "counts"])
 
@@ -107,14 +112,14 @@ def identify(docs: DataFrame, model: LanguageModel, carry: list[str],
     score 0, as is every text when nothing could be learnt.  Equal similarities
     go to the language that comes first by name.
     """
-    slim = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), docs["text"].alias("text"))
+    slim = docs.select(F.struct(*[named(c) for c in carry]).alias("doc"), docs["text"].alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
-                if model.languages and LETTER.search(text):
+                if model.languages and has_letter(text):
                     vector = trigram_counts(text) * model.weights
                     near = model.centroids @ (vector / max(float(np.linalg.norm(vector)), 1e-12))
                     langs.append(model.languages[int(near.argmax())])
@@ -125,8 +130,7 @@ def identify(docs: DataFrame, model: LanguageModel, carry: list[str],
             yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()),
                                    pa.array(scores, pa.float64())], ["doc", "lang_pred", "score"])
 
-    doc = slim.schema["doc"].dataType.simpleString()
-    return slim.mapInArrow(predict, f"doc {doc}, lang_pred string, score double").select(
+    return slim.mapInArrow(predict, schema_of(slim, ["doc"], "lang_pred string, score double")).select(
         "doc", "lang_pred", "score", (F.col("score") < least_similarity).alias("far"))
 
 

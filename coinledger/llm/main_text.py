@@ -37,42 +37,51 @@ SIDE_WORDS = frozenset(
     "widget".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 COMMENT_WORDS = frozenset("comment comments disqus".split())
+# Those that a section of an article may also be about, as in "social-history" or "search-and-rescue".
+TOPIC_WORDS = frozenset("form header login menu navigation promo related search share sharing social widget".split())
 
 # Blocks judged by hand: words, link density, words and link density of the block before
-# and of the block after, 1 inside an article or main element, 1 inside a part whose tag
-# or class names it as beside the article, 1 for article text.  Long prose
-# inside an article is its text even in a part with such a name.
+# and of the block after, place (1 inside an article or main element, -1 outside on a page
+# that has one, 0 on a page without), side (2 inside a part that lies beside the article,
+# 1 inside one whose name may also be a topic), 1 for a main heading, 1 for article text.
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
-            "in_article", "in_side")
+            "place", "side", "heading")
 LABELLED_BLOCKS = (
-    (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0), (1, 1.0, 1, 1.0, 6, 0.0, 0, 1, 0),
-    (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 3, 1.0, 40, 0.0, 0, 0, 0),
-    (6, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0), (25, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0),
-    (9, 0.0, 6, 0.0, 80, 0.0, 1, 0, 1), (2, 0.0, 6, 0.0, 3, 0.0, 1, 0, 1),
-    (80, 0.0, 9, 0.0, 40, 0.0, 1, 0, 1), (3, 0.0, 40, 0.0, 12, 0.0, 1, 0, 1),
-    (40, 0.1, 80, 0.0, 12, 0.0, 1, 0, 1), (1, 0.0, 3, 0.0, 1, 0.0, 1, 0, 1),
-    (4, 1.0, 60, 0.0, 50, 0.0, 1, 0, 1), (12, 0.6, 60, 0.0, 5, 1.0, 1, 0, 1),
-    (5, 0.0, 5, 0.0, 5, 0.0, 1, 0, 1), (2, 0.0, 1, 1.0, 2, 0.0, 1, 0, 1),
-    (6, 0.0, 3, 1.0, 6, 0.0, 1, 0, 1), (1, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1),
-    (4, 0.25, 1, 0.0, 4, 0.0, 1, 0, 1), (3, 0.0, 5, 0.0, 25, 0.0, 1, 0, 1),
-    (12, 0.0, 40, 0.0, 0, 0.0, 0, 1, 0), (60, 0.0, 40, 0.0, 0, 0.0, 0, 1, 0),
-    (5, 0.0, 3, 0.0, 0, 0.0, 0, 1, 0), (30, 0.1, 30, 0.0, 30, 0.0, 1, 1, 0),
-    (8, 0.0, 50, 0.0, 60, 0.0, 1, 1, 0), (3, 1.0, 50, 0.0, 3, 1.0, 1, 1, 0),
-    (90, 0.0, 70, 0.0, 80, 0.0, 1, 1, 1), (75, 0.05, 60, 0.0, 90, 0.0, 1, 1, 1),
-    (110, 0.0, 8, 0.0, 70, 0.0, 1, 1, 1), (85, 0.0, 90, 0.0, 4, 1.0, 1, 1, 1),
-    (120, 0.0, 80, 0.0, 95, 0.0, 0, 1, 0), (95, 0.02, 110, 0.0, 75, 0.0, 0, 1, 0),
-    (90, 0.9, 60, 0.9, 5, 1.0, 0, 1, 0), (80, 1.0, 5, 0.0, 70, 0.8, 1, 1, 0),
-    (6, 0.0, 2, 1.0, 60, 0.0, 0, 1, 0), (20, 0.0, 60, 0.0, 80, 0.0, 0, 1, 0),
-    (30, 0.0, 8, 0.0, 45, 0.0, 0, 1, 0), (40, 0.1, 3, 0.0, 35, 0.0, 0, 1, 0),
-    (12, 0.3, 90, 0.0, 70, 0.0, 1, 1, 0), (45, 0.0, 3, 0.0, 50, 0.0, 1, 1, 0),
-    (2, 0.0, 30, 0.0, 40, 0.0, 1, 1, 0), (55, 0.1, 4, 0.0, 3, 0.0, 1, 1, 0),
-    (40, 0.0, 45, 0.0, 0, 0.0, 0, 0, 1), (55, 0.0, 60, 0.0, 3, 1.0, 0, 0, 1),
-    (70, 0.0, 12, 0.0, 55, 0.0, 0, 0, 1), (35, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1),
-    (45, 0.1, 50, 0.0, 4, 1.0, 0, 0, 1), (18, 0.0, 50, 0.0, 45, 0.0, 0, 0, 1),
-    (5, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1), (7, 0.0, 2, 1.0, 70, 0.0, 0, 0, 1),
-    (4, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (5, 0.0, 3, 1.0, 2, 0.0, 0, 0, 0),
-    (6, 0.0, 5, 0.0, 4, 0.0, 0, 0, 0), (15, 0.9, 30, 0.0, 12, 0.9, 0, 0, 0),
-    (30, 0.8, 5, 1.0, 20, 0.9, 0, 0, 0), (22, 0.7, 60, 0.0, 5, 0.0, 0, 0, 0))
+    # Inside the article everything counts, links and single words too.
+    (9, 0.0, 6, 0.0, 80, 0.0, 1, 0, 1, 1), (2, 0.0, 6, 0.0, 3, 0.0, 1, 0, 0, 1),
+    (80, 0.0, 9, 0.0, 40, 0.0, 1, 0, 0, 1), (3, 0.0, 40, 0.0, 12, 0.0, 1, 0, 0, 1),
+    (40, 0.1, 80, 0.0, 12, 0.0, 1, 0, 0, 1), (1, 0.0, 0, 0.0, 0, 0.0, 1, 0, 0, 1),
+    (4, 1.0, 60, 0.0, 50, 0.0, 1, 0, 0, 1), (12, 0.6, 60, 0.0, 5, 1.0, 1, 0, 0, 1),
+    (5, 0.0, 3, 1.0, 6, 0.0, 1, 0, 0, 1), (2, 1.0, 2, 1.0, 2, 1.0, 1, 0, 0, 1),
+    # Comments, asides, footers and notices inside it do not, however long.
+    (12, 0.0, 60, 0.0, 30, 0.0, 1, 2, 0, 0), (85, 0.0, 70, 0.0, 90, 0.0, 1, 2, 0, 0),
+    (140, 0.02, 60, 0.0, 80, 0.0, 1, 2, 0, 0), (3, 1.0, 50, 0.0, 3, 1.0, 1, 2, 0, 0),
+    (40, 0.0, 8, 0.0, 4, 1.0, 1, 2, 0, 0), (6, 0.0, 90, 0.0, 0, 0.0, 1, 2, 1, 0),
+    # Long prose in a part with a doubtful name is a section of the article.
+    (90, 0.0, 70, 0.0, 80, 0.0, 1, 1, 0, 1), (75, 0.05, 60, 0.0, 90, 0.0, 1, 1, 0, 1),
+    (110, 0.0, 8, 0.0, 70, 0.0, 1, 1, 0, 1), (85, 0.0, 90, 0.0, 4, 1.0, 1, 1, 0, 1),
+    (30, 0.1, 30, 0.0, 30, 0.0, 1, 1, 0, 0), (8, 0.0, 50, 0.0, 60, 0.0, 1, 1, 0, 0),
+    (3, 1.0, 50, 0.0, 3, 1.0, 1, 1, 0, 0), (80, 1.0, 5, 0.0, 70, 0.8, 1, 1, 0, 0),
+    (45, 0.0, 3, 0.0, 50, 0.0, 1, 1, 0, 0), (55, 0.1, 4, 0.0, 3, 0.0, 1, 1, 0, 0),
+    # Outside the article only its heading counts.
+    (40, 0.0, 3, 1.0, 6, 0.0, -1, 0, 0, 0), (90, 0.0, 60, 0.0, 5, 1.0, -1, 0, 0, 0),
+    (1, 1.0, 0, 0.0, 1, 1.0, -1, 0, 0, 0), (5, 0.0, 80, 0.0, 0, 0.0, -1, 0, 0, 0),
+    (7, 0.0, 2, 1.0, 70, 0.0, -1, 0, 1, 1), (3, 0.0, 4, 1.0, 12, 0.0, -1, 0, 1, 1),
+    (11, 0.0, 0, 0.0, 50, 0.0, -1, 0, 1, 1), (3, 0.0, 0, 0.0, 2, 1.0, -1, 2, 1, 0),
+    (60, 0.0, 40, 0.0, 0, 0.0, -1, 2, 0, 0), (120, 0.0, 80, 0.0, 95, 0.0, -1, 1, 0, 0),
+    # On pages without one, blocks count unless they are links or lie in a named part.
+    (40, 0.0, 45, 0.0, 0, 0.0, 0, 0, 0, 1), (55, 0.0, 60, 0.0, 3, 1.0, 0, 0, 0, 1),
+    (70, 0.0, 12, 0.0, 55, 0.0, 0, 0, 0, 1), (12, 0.0, 4, 0.0, 0, 0.0, 0, 0, 0, 1),
+    (4, 0.0, 2, 1.0, 12, 0.0, 0, 0, 1, 1), (3, 0.0, 4, 0.0, 3, 0.0, 0, 0, 0, 1),
+    (2, 0.0, 3, 0.0, 2, 0.0, 0, 0, 0, 1), (45, 0.3, 50, 0.0, 4, 1.0, 0, 0, 0, 1),
+    (5, 0.0, 45, 0.0, 60, 0.0, 0, 0, 0, 1), (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 0),
+    (1, 0.0, 0, 0.0, 2, 0.0, 0, 0, 1, 1), (1, 0.0, 2, 0.0, 0, 0.0, 0, 0, 0, 1),
+    (1, 0.0, 2, 1.0, 50, 0.0, 0, 0, 0, 1), (1, 0.0, 1, 1.0, 4, 0.0, 0, 0, 1, 1),
+    (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0, 0), (3, 1.0, 3, 1.0, 40, 0.0, 0, 0, 0, 0),
+    (15, 0.9, 30, 0.0, 12, 0.9, 0, 0, 0, 0), (30, 0.8, 5, 1.0, 20, 0.9, 0, 0, 0, 0),
+    (22, 0.7, 60, 0.0, 5, 0.0, 0, 0, 0, 0), (6, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0, 0),
+    (25, 0.0, 1, 1.0, 9, 0.0, 0, 2, 0, 0), (95, 0.02, 110, 0.0, 75, 0.0, 0, 1, 0, 0),
+    (60, 0.0, 40, 0.0, 0, 0.0, 0, 2, 0, 0), (5, 0.0, 3, 0.0, 0, 0.0, 0, 2, 0, 0))
 
 
 @dataclass
@@ -80,7 +89,7 @@ class Part:
     """An article element, or an element named as beside the article; the whole page is one too."""
 
     outer: Part | None = None
-    side: bool = False
+    side: int = 0  # 2 beside the article, 1 if its name may also be a topic
     fixed: bool = False  # stays a side part whatever it holds
     comment: bool = False
     article: bool = False
@@ -92,7 +101,8 @@ class Part:
 class Block:
     """A run of text between block tags, and what is known of its place."""
 
-    in_article: int
+    in_article: bool
+    heading: bool
     part: Part
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -138,7 +148,8 @@ class BlockParser(HTMLParser):
             names.discard("header")
         if article or tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(names):
             comment = "comment" in names if article else not COMMENT_WORDS.isdisjoint(names)
-            self.part = Part(self.part, not article, fixed, comment, article)
+            doubtful = tag not in SIDE_TAGS and names & SIDE_WORDS <= TOPIC_WORDS
+            self.part = Part(self.part, 0 if article else 1 if doubtful else 2, fixed, comment, article)
             self.parts.append(self.part)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -170,7 +181,7 @@ class BlockParser(HTMLParser):
         if self.block is None:
             if not data.strip():
                 return
-            self.block = Block(int(self.counts["article"] > 0), self.part)
+            self.block = Block(self.counts["article"] > 0, any(t == "h1" for t, _ in self.open), self.part)
             self.blocks.append(self.block)
         words = len(data.split())
         self.block.parts.append(data)
@@ -182,8 +193,8 @@ class BlockParser(HTMLParser):
         """End the page; parts that turn out to hold its article are no side parts.
 
         These hold an article element that is not far shorter than the longest
-        one, as teasers are.  On pages without article elements, they hold most
-        of the words.
+        one, as teasers are, or most of the words of the article or page around
+        them.
         """
         super().close()
         page = self.parts[0]
@@ -194,9 +205,12 @@ class BlockParser(HTMLParser):
             if not part.fixed:
                 part.outer.longest = max(part.outer.longest, part.longest)
         for part in self.parts[1:]:
-            holds = (4 * part.longest >= page.longest and part.longest > 0 if page.longest
-                     else 2 * part.words > page.words and not part.comment)
-            part.side = part.outer.side or part.side and (part.fixed or not holds)
+            around = part.outer
+            while around.outer and not around.article:
+                around = around.outer
+            most = 2 * part.words > around.words and not part.comment and (around.article or not page.longest)
+            holds = most or 4 * part.longest >= page.longest > 0
+            part.side = max(part.outer.side, 0 if holds and not part.fixed else part.side)
 
 
 def grow(rows: list[tuple], depth: int):
@@ -222,7 +236,7 @@ def grow(rows: list[tuple], depth: int):
 @lru_cache(maxsize=1)
 def block_tree():
     """The tree of the labelled blocks."""
-    return grow(list(LABELLED_BLOCKS), depth=6)
+    return grow(list(LABELLED_BLOCKS), depth=8)
 
 
 def is_article(row: tuple) -> bool:
@@ -239,8 +253,10 @@ def main_text(html: str | None) -> str:
     parser.close()
     blocks = parser.blocks
     shape = [(0, 0.0), *[(b.words, b.linked / max(1, b.words)) for b in blocks], (0, 0.0)]
+    outside = -1 if parser.parts[0].longest else 0
     kept = [b for k, b in enumerate(blocks)
-            if is_article((*shape[k + 1], *shape[k], *shape[k + 2], b.in_article, int(b.part.side)))]
+            if is_article((*shape[k + 1], *shape[k], *shape[k + 2], 1 if b.in_article else outside, b.part.side,
+                           int(b.heading)))]
     return "\n".join(t for b in kept if (t := " ".join("".join(b.parts).split())))
 
 
@@ -248,7 +264,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every row of ``pages``, from its whole ``html``.
 
     Null and empty pages have empty text, null ids and urls stay null, repeated
-    rows give repeated rows, other columns are ignored.
+    rows give repeated rows, other columns are ignored.  Pages of any length are
+    read whole, and an empty table gives an empty result.
     """
     slim = pages.select("page_id", "url", "html")
     id_type = slim.schema["page_id"].dataType.simpleString()

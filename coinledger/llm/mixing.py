@@ -21,7 +21,7 @@ import random
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinledger.llm.tables import WORD_PATTERN, read
+from coinledger.llm.tables import WORD_PATTERN, named, read
 
 CELLS = 256
 
@@ -55,7 +55,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], most: float) ->
         .withColumn("cap_per_weight", F.col("cap") / F.col("weight"))
         .withColumn("level", level)
         .withColumn("level", F.min(F.when(F.col("level") <= F.col("cap_per_weight"),
-                                          F.struct("cap_per_weight", "level"))).over(whole)["level"])
+                                          F.struct(F.row_number().over(by_cap), "level"))).over(whole)["level"])
         .select("source", "source_size",
                 F.least("cap", F.col("level") * F.col("weight")).alias("target")))
 
@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     and seed give the same mix.
     """
     offset = random.Random(seed).random()
-    sized = docs.select(F.struct(*[docs[c] for c in carry or docs.columns]).alias("doc"),
+    sized = docs.select(F.struct(*[named(c) for c in carry or docs.columns]).alias("doc"),
                         docs["source"].alias("source"), word_count("text").alias("size"),
                         F.xxhash64(docs["doc_id"], docs["text"]).alias("mark")) \
         .withColumn("cell", F.pmod("mark", F.lit(CELLS)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,19 +33,33 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 
+LONG_GAP = 100_000  # white space in a row that the fast encoder's pattern cannot take
+
+
 @lru_cache(maxsize=4)
-def tokenizer(ranks_file: str):
-    """Text to token ids, built once in each worker process.
+def tokenizer(vocabulary_file: str):
+    """Text to the token ids that the tokenizers library gives, built once in each worker process.
 
-    ``ranks_file`` lists a byte-level vocabulary as base64 bytes and ranks.
-    Names of special tokens in a text are ordinary text.
+    ``vocabulary_file`` is a byte-level vocabulary of that library.  Beside it
+    lies the same vocabulary as base64 bytes and ranks, with the ending
+    ``.tiktoken``, which encodes several times faster.  The name of a special
+    token in a text becomes that token.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
-    with open(ranks_file, "rb") as lines:
+    library = Tokenizer.from_file(vocabulary_file)
+    special = {token.content: number for number, token in library.get_added_tokens_decoder().items()}
+    with open(os.path.splitext(vocabulary_file)[0] + ".tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_GAP and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_GAP:
+            return library.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
@@ -54,7 +69,7 @@ def piece_lengths(tokens: int, capacity: int) -> list[int]:
         1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048,
+def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048,
                    end_id: int = 1) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``capacity`` tokens.
 
@@ -73,7 +88,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = tokenizer(ranks_file)
+        encode = tokenizer(vocabulary_file)
         next_sequence = TaskContext.get().partitionId() << 40
         # Pieces of each class that wait for a full sequence: fewer than one sequence holds.
         spare: dict[int, list[tuple]] = {}
@@ -118,7 +133,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048,
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with a checksum of their ids in place of the ids."""
-    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(read(spark, folder, "documents"), ranks_file).select(
+    vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(read(spark, folder, "documents"), vocabulary_file).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinledger.llm.near_documents import mixed, powers
-from coinledger.llm.tables import read
+from coinledger.llm.tables import named, read, schema_of
 from coinledger.session import new_run_dir
 
 SPAN, GRAM = 50, 25
@@ -405,7 +405,7 @@ def remove_repeats(docs: DataFrame, carry: list[str], divide: bool = True) -> Da
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "repeated-passages")
-    slim = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), docs["doc_id"].cast("long").alias("doc_id"),
+    slim = docs.select(F.struct(*[named(c) for c in carry]).alias("doc"), docs["doc_id"].cast("long").alias("doc_id"),
                        F.coalesce(docs["text"], F.lit("")).alias("text")) \
         .withColumn("mark", F.hash("text"))
     found = repeated_spans(
@@ -432,9 +432,9 @@ def remove_repeats(docs: DataFrame, carry: list[str], divide: bool = True) -> Da
                          [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)),
                           pa.array(kept, pa.binary())])
 
-    doc = slim.schema["doc"].dataType.simpleString()
     return (slim.join(found.hint("shuffle_hash"), ["doc_id", "mark"], "left").select("doc", "text", "found")
-            .mapInArrow(remove, f"doc {doc}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"))
+            .mapInArrow(remove, schema_of(
+                slim, ["doc"], "n_bytes long, spans array<struct<start: long, end: long>>, kept binary")))
 
 
 def removed_passages(spark: SparkSession, folder: str) -> DataFrame:

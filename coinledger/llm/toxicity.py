@@ -26,7 +26,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinledger.llm.tables import held_out, read
+from coinledger.llm.tables import held_out, named, read, schema_of
 
 TAIL = bytes(range(1, 32)) + bytes(range(128, 160))
 # Bytes from which a saving counts; a stray match of a few letters saves less.
@@ -124,18 +124,17 @@ class Distances(dict):
 
 def distances(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a column ``distance`` for its column ``text``, which is dropped."""
-    kept = [f for f in docs.schema.fields if f.name != "text"]
+    kept = [c for c in docs.columns if c != "text"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measured = Distances(model) if model.toxic else None
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             found = [float(measured.of(t.as_py() or "")) if measured is not None else 0.0 for t in texts]
-            yield pa.record_batch([*[batch.column(f.name) for f in kept], pa.array(found, pa.float64())],
-                                  [*[f.name for f in kept], "distance"])
+            yield pa.record_batch([*[batch.column(c) for c in kept], pa.array(found, pa.float64())],
+                                  [*kept, "distance"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return docs.mapInArrow(measure, f"{schema}, distance double")
+    return docs.mapInArrow(measure, schema_of(docs, kept, "distance double"))
 
 
 def calibrate(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -174,7 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: list[str]) -> D
     that no name can clash.  Null and empty texts have no windows and the lowest
     score.  Repeated rows score alike.  An empty table gives an empty result.
     """
-    slim = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), docs["text"].alias("text"))
+    slim = docs.select(F.struct(*[named(c) for c in carry]).alias("doc"), docs["text"].alias("text"))
     score = F.lit(0.0) if math.isinf(model.threshold) else \
         1 / (1 + F.exp((model.threshold - F.col("distance")) * model.slope))
     return distances(slim, model).select("doc", score.alias("score")).withColumn(

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinledger.llm import language, mixing, near_documents, packing, repeated_passages, toxicity
-from corpus_pipeline import drop_repeated_passages
+from coinledger.session import new_run_dir
+from corpus_pipeline import drop_near_copies, drop_repeated_passages, drop_toxic, mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, doc string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so") for b in ("na", "ber", "tis", "dor", "vel", "gup")]
@@ -69,13 +70,39 @@ def test_targets_stop_at_the_cap_and_share_the_excess(spark):
     assert got == pytest.approx({"a": 30.0, "b": 300.0, None: 780.0})
 
 
+def plain_targets(sizes: dict, weights=(1, 2, 3), most=3.0) -> dict:
+    """Shares by weight, cut at the cap, the excess shared again until none is above."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
+    targets, free = {}, set(order)
+    while free:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weight[s] for s in free)
+        above = {s for s in free if level * weight[s] > most * sizes[s] + 1e-9}
+        if not above:
+            return targets | {s: level * weight[s] for s in free}
+        targets |= {s: most * sizes[s] for s in above}
+        free -= above
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 10, "b": 20}, {"a": 10, "b": 20, "c": 5}, {"a": 7, "b": 14, "c": 21, None: 7}, {"a": 0, "b": 0},
+    {"a": 0, "b": 9, "c": 1, "d": 500}, {"a": 5}, {"a": 100, "b": 1, "c": 1, "d": 100, "e": 2, "f": 3}])
+def test_targets_equal_resharing_in_a_loop(spark, sizes):
+    sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r.source: r.target for r in mixing.source_targets(sources, (1, 2, 3), 3.0).collect()}
+    assert got == pytest.approx(plain_targets(sizes))
+
+
 def test_packing_keeps_every_token_once(docs, rows, none):
     folder = os.environ["TOKENIZER_DIR"]
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
-    pieces = packing.pack_documents(docs, ranks, capacity=64).collect()
+    vocabulary = os.path.join(folder, "byte_bpe_50k.json")
+    rows = [*rows, (900, "a  <|endoftext|> b", *[None] * 4), (901, " " * 1_000_000 + "x", *[None] * 4)]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame(rows[-2:], SCHEMA))
+    pieces = packing.pack_documents(docs, vocabulary, capacity=64).collect()
     expected = Counter()
     for r in rows:
         ids = [*whole.encode(r[1] or "", add_special_tokens=False).ids, 1]
@@ -89,7 +116,7 @@ def test_packing_keeps_every_token_once(docs, rows, none):
         assert p.offset == ends.get(p.sequence_id, 0)
         ends[p.sequence_id] = p.offset + p.length
     assert all(n <= 64 and n & (n - 1) == 0 for n in ends.values())
-    assert packing.pack_documents(none, ranks).count() == 0
+    assert packing.pack_documents(none, vocabulary).count() == 0
 
 
 def brute_components(rows: list[tuple]) -> dict[int, int]:
@@ -210,3 +237,35 @@ def test_languages_of_texts_not_learnt_from(spark):
         known = r.doc.doc_id is not None and r.doc.doc_id < 200
         assert r.lang_pred == (r.doc.lang if known else "und")
         assert 0 <= r.score <= 1
+
+
+@pytest.mark.parametrize("text", ["½", "12 ²", "③ 4,5", "", None])
+def test_number_signs_are_no_letters(spark, text):
+    model = language.LanguageModel(["xx"], np.ones((1, language.BINS), np.float32), np.ones(language.BINS, np.float32))
+    one = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert language.identify(one, model, ["doc_id"]).first().lang_pred == "und"
+
+
+def test_names_with_dots_stay(docs):
+    """Every stage that keeps the columns of its input keeps awkward names too."""
+    dotted = docs.withColumnsRenamed({"doc": "a.b"})
+    model = toxicity.ToxicityModel(b"", b"", 0.0)
+    empty = language.LanguageModel([], np.zeros((0, language.BINS), np.float32), np.ones(language.BINS, np.float32))
+    assert mixing.mixed_documents(dotted).columns == dotted.columns
+    for found in (toxicity.score_toxicity(dotted, model, dotted.columns), language.identify(dotted, empty, dotted.columns),
+                  repeated_passages.remove_repeats(dotted, dotted.columns)):
+        assert found.select("doc.*").columns == dotted.columns and found.count() == docs.count()
+
+
+def test_pipeline_stages_keep_the_columns(spark, docs):
+    """Stages drop documents, never columns; nothing is toxic where nothing is labelled."""
+    dotted = docs.withColumnsRenamed({"doc": "a.b"})
+    folder = new_run_dir(spark, "stages")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert drop_toxic(spark, dotted, folder).count() == docs.count()
+    for stage in (drop_toxic, drop_near_copies, drop_repeated_passages, mix):
+        kept = stage(spark, dotted, folder)
+        assert kept.columns == dotted.columns
+        assert 0 < kept.select("doc_id").distinct().count() <= docs.count()
+    kept = {r.doc_id for r in drop_near_copies(spark, dotted, folder).select("doc_id").collect()}
+    assert 0 in kept and 40 not in kept  # made as a copy of the first text

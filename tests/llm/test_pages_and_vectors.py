@@ -40,6 +40,32 @@ def test_names_of_wrappers_do_not_hide_the_article(html, text):
     assert main_text.main_text(html) == text
 
 
+def words(count: int, word: str = "word") -> str:
+    return " ".join([word] * count)
+
+
+@pytest.mark.parametrize("html, text", [
+    # An article element with long texts that are not its own.
+    (f"<article><p>{words(100)}</p><aside><p>{words(80, 'side')}</p></aside><footer>{words(75, 'foot')}</footer>"
+     f"<div class=comments><p>{words(90, 'reader')}</p></div></article>", words(100)),
+    # An unnamed notice above the article.
+    (f"<div><p>{words(40, 'notice')}</p></div><article><h1>Title</h1><p>{words(60)}</p></article>",
+     f"Title\n{words(60)}"),
+    # Pages without an article element: plain paragraphs, a short list, named boxes, a table.
+    (f"<h1>Title here</h1><p>{words(12)}</p>", f"Title here\n{words(12)}"),
+    ("<h1>Title</h1><ul><li>one thing<li>two things<li>three</ul>", "Title\none thing\ntwo things\nthree"),
+    (f"<div class=top><a href=/>Home</a> <a>News</a></div><div class=content><h2>Head</h2><p>{words(50)}</p>"
+     f"<p>{words(5)}</p></div><div class=footer>about us</div>", f"Head\n{words(50)}\n{words(5)}"),
+    (f"<table><tr><td><a>Menu</a></td><td><p>{words(50)}</p><p>short one</td></tr></table>",
+     f"{words(50)}\nshort one"),
+    # The heading stands before the article element.
+    (f"<div id=nav><a>x</a></div><h1>Head</h1><article><p>{words(50)}</article>", f"Head\n{words(50)}"),
+    (f"<article><p>{words(300_000)}</p></article>", words(300_000)),
+])
+def test_main_text_of_other_layouts(html, text):
+    assert main_text.main_text(html) == text
+
+
 @pytest.mark.parametrize("beside", [
     "<div class='related'><article><p>Short teaser</article></div>",
     "<div id='comments'><article class='comment-body'><p>First!</article></div>",
