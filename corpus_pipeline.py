@@ -17,7 +17,7 @@ from coinledger.llm.mixing import mixed_documents
 from coinledger.llm.near_documents import link_documents
 from coinledger.llm.packing import pack_documents
 from coinledger.llm.repeated_passages import remove_repeats
-from coinledger.llm.tables import read
+from coinledger.llm.tables import named, read
 from coinledger.llm.toxicity import fit, score_toxicity
 from coinledger.session import new_run_dir
 
@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     copies = links.where("NOT kept").select("doc_id").distinct()
     firsts = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     kept = docs.join(repeated, "doc_id", "left_anti").unionByName(firsts)
-    return kept.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return kept.join(copies, "doc_id", "left_anti").select([named(c) for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences: the pieces of all documents with their token ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
