@@ -200,8 +200,8 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
     """Covered stretches ``(doc_id, mark, start, end)`` of ``docs`` (``doc_id, mark, text``)."""
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, total // 10_000_000)  # about 800,000 anchors each
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    buckets = max(parts, total // 10_000_000)  # at most about 800,000 anchors each, and work for every task
     bucket_width = np.uint64((2**64 - 1) // buckets + 1)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,40 +251,50 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
             yield from run_rows()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "mark", "hashes"]
+        held: list[tuple] = []  # repeated pieces of all buckets of this task: ids, marks and hashes
 
-        def repeats(runs: list[tuple]) -> Iterator[pa.RecordBatch]:
+        def repeats(runs: list[tuple]) -> None:
             h = np.concatenate([r[0] for r in runs])
-            which = np.repeat(np.arange(len(runs), dtype=np.int32), [len(r[0]) for r in runs])
-            place = np.concatenate([r[1] for r in runs])
             order = np.argsort(h, kind="stable")
-            in_order = h[order]
-            same = in_order[1:] == in_order[:-1]
+            same = h[order[1:]] == h[order[:-1]]
             hit = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-            hit = hit[np.lexsort((h[hit], place[hit], which[hit]))]
-            if not len(hit):
-                return
-            cuts = np.flatnonzero(np.diff(which[hit]) | np.diff(place[hit])) + 1
-            parts = np.split(hit, cuts)
-            yield arrays(names, [pa.array([int(runs[which[p[0]]][2][place[p[0]]]) for p in parts]),
-                                 pa.array([int(runs[which[p[0]]][3][place[p[0]]]) for p in parts], pa.int32()),
-                                 pa.array([h[p].astype("<u8").tobytes() for p in parts])])
-
-        last, runs = None, []
+            held.append(tuple(np.concatenate([r[k][r[1]] for r in runs])[hit] for k in (2, 3)) + (h[hit],))
+
+        def by_document() -> pa.RecordBatch:
+            ids, marks, h = (np.concatenate(x) for x in zip(*held, strict=True))
+            held.clear()
+            order = np.lexsort((h, marks, ids))
+            ids, marks, h = ids[order], marks[order], h[order]
+            new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])])[:len(h)])
+            bounds = (np.append(new, len(h)) * 8).astype("<i4")
+            lists = pa.Array.from_buffers(pa.binary(), len(new), [
+                None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(h.astype("<u8").tobytes())])
+            return arrays(["doc_id", "mark", "hashes"],
+                          [pa.array(ids[new], pa.int64()), pa.array(marks[new], pa.int32()), lists])
+
+        last, runs, size = None, [], 0
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
                 bucket, hashes, places, ids, marks = (x.as_py() for x in row)
+                before = len(held)
                 id_list, mark_list = np.frombuffer(ids, "<i8"), np.frombuffer(marks, "<i4")
                 if bucket < 0:
-                    yield arrays(names, [pa.array(id_list), pa.array(mark_list), pa.array([hashes])])
-                    continue
-                if bucket != last and runs:
-                    yield from repeats(runs)
-                    runs = []
-                last = bucket
-                runs.append((unpack_hashes(hashes), np.frombuffer(places, "<u2"), id_list, mark_list))
+                    known = np.frombuffer(hashes, "<u8")
+                    held.append((np.repeat(id_list, len(known)), np.repeat(mark_list, len(known)), known))
+                else:
+                    if bucket != last and runs:
+                        repeats(runs)
+                        runs = []
+                    last = bucket
+                    runs.append((unpack_hashes(hashes), np.frombuffer(places, "<u2"), id_list, mark_list))
+                size += sum(len(h) for _, _, h in held[before:])
+                if size > 1_000_000:
+                    yield by_document()
+                    size = 0
         if runs:
-            yield from repeats(runs)
+            repeats(runs)
+        if held:
+            yield by_document()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["bucket", "shared", "lengths", "rest", "counts", "ids", "marks", "docs", "places"]
