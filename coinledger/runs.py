@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from coinledger import jobs
 from coinledger.functions.payload import usd_market_cap
 from coinledger.operators import (audits, daily as daily_ops, drops, history, market, monthly,
-                                  series)
+                                  performance, series)
 from coinledger.plans import requests as plans
 from coinledger.session import new_run_dir
 from coinledger.sources import archive
 from coinledger.sources.snapshots import classify_attempts
 from coinledger.sources.store import CoinStore
 from coinledger.sources.tables import read_table, table_scan as scan
-from coinledger.streaming.jobs import SnapshotStreamJobs, run_until_caught_up, snapshot_stream
+from coinledger.streaming.jobs import (PriceAlerts, SnapshotStreamJobs, run_until_caught_up,
+                                       snapshot_stream)
 
 SERVICE_BASE = "https://prices.example/api/v3"
 
@@ -217,6 +218,22 @@ def benchmark_correlation(spark, folder):
     return market.benchmark_correlation(_t(spark, folder, "coin_daily"))
 
 
+def market_index(spark, folder):
+    return performance.market_index(_t(spark, folder, "coin_daily"))
+
+
+def performance_report(spark, folder):
+    return performance.performance_report(_t(spark, folder, "coin_daily"))
+
+
+def refetch_value(spark, folder):
+    return performance.refetch_value(_t(spark, folder, "coin_snapshots"))
+
+
+def recover_usd_prices(spark, folder):
+    return performance.recover_usd_prices(_t(spark, folder, "coin_snapshots"), _t(spark, folder, "coin_daily"))
+
+
 def backfill_plan(spark, folder):
     return history.backfill_plan(_t(spark, folder, "coin_catalog"), _t(spark, folder, "coin_daily"),
                                  latest_stored_date(spark, folder))
@@ -423,6 +440,13 @@ def stream_readiness(spark, folder):
     return sj.readiness(_t(spark, folder, "coin_catalog"), _t(spark, folder, "coin_daily"), as_of)
 
 
+def stream_price_alerts(spark, folder):
+    store = _store(spark, folder, "stream-alerts")
+    alerts = PriceAlerts(store)
+    run_until_caught_up(_snapshot_source(spark, folder), alerts.handler(), f"{store.root}/_checkpoint")
+    return alerts.current()
+
+
 def backfill_until_complete(spark, folder):
     """Backfill every planned day by replaying the recorded fetch attempts round by round."""
     from coinledger.sources.fetch import replay_fetcher

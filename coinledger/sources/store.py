@@ -145,12 +145,13 @@ class MonthTable:
          .parquet(f"{self.path}/version={number:09d}-{uuid.uuid4().hex[:8]}"))
 
 
-class AttemptLog:
-    """Validated fetch attempts, one folder per batch; a repeated name replaces its batch."""
+class BatchLog:
+    """Rows kept in one folder per batch; a repeated name replaces its batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
     def batches(self) -> dict[str, tuple[int, str]]:
         """Number and folder of the newest complete write of each batch."""
@@ -163,22 +164,22 @@ class AttemptLog:
     def newest(self) -> int:
         return max((number for number, _ in self.batches().values()), default=0)
 
-    def append(self, attempts: DataFrame, name: str) -> DataFrame:
+    def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Write a batch and return it read back."""
         path = f"{self.path}/{self.newest() + 1:09d}-{uuid.uuid4().hex[:8]}-{name}"
-        attempts.select(*columns_of(ATTEMPTS_STORED)).write.parquet(path)
-        return self.spark.read.schema(ATTEMPTS_STORED).parquet(path)
+        rows.select(*columns_of(self.schema)).write.parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, after: int = 0) -> DataFrame | None:
-        """Attempts of the batches numbered above ``after`` with their place, None without such batches."""
+        """Rows of the batches numbered above ``after`` with their place, None without such batches."""
         paths = [path for number, path in self.batches().values() if number > after]
-        return with_place(self.spark.read.schema(ATTEMPTS_STORED).parquet(*paths)) if paths else None
+        return with_place(self.spark.read.schema(self.schema).parquet(*paths)) if paths else None
 
 
 class DailyTable(MonthTable):
     """The daily table: its months, and the logged snapshots that they do not hold yet."""
 
-    def __init__(self, spark: SparkSession, path: str, log: AttemptLog):
+    def __init__(self, spark: SparkSession, path: str, log: BatchLog):
         super().__init__(spark, path, DAILY_STORED)
         self.log = log
 
@@ -228,7 +229,7 @@ class CoinStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = AttemptLog(spark, f"{self.root}/attempts")
+        self.log = BatchLog(spark, f"{self.root}/attempts", ATTEMPTS_STORED)
         self.daily = DailyTable(spark, f"{self.root}/daily", self.log)
         self.months = MonthTable(spark, f"{self.root}/months", MONTHS_STORED)
 
@@ -243,13 +244,14 @@ class CoinStore:
 
     # -- writing -------------------------------------------------------------------------
     def add_attempts(self, classified: DataFrame, name: str | None = None, loading: DataFrame | bool = True,
-                     refresh_months: bool = True) -> None:
+                     refresh_months: bool = True) -> DataFrame:
         """Log a batch of classified attempts: the only write of their bodies until the next fold.
 
         ``loading`` tells whether priced attempts enter the daily table: all,
         none, or those of the ``request_id`` that it lists.  With
         ``refresh_months`` the extremes of every coin and month that they touch
-        are computed anew.  A repeated ``name`` replaces that batch.
+        are computed anew.  A repeated ``name`` replaces that batch.  Returns the
+        batch read back.
         """
         if isinstance(loading, bool):
             attempts = classified.withColumn("loads", F.lit(loading))
@@ -260,6 +262,7 @@ class CoinStore:
         if refresh_months and loading is not False:
             self.refresh_months(with_month_parts(batch.where("loads AND outcome = 'ok'"))
                                 .select("coin", "year", "month").distinct())
+        return batch
 
     def refresh_months(self, touched: DataFrame, all_coins: bool = False) -> None:
         """Recompute the extremes of the touched (coin, year, month), or of all coins in their months."""

@@ -27,7 +27,7 @@ from coinledger.schemas import SNAPSHOTS
 from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
 from coinledger.sources.copies import keep_first
 from coinledger.sources.snapshots import ACCEPTED_OUTCOMES, REJECT_REASONS, classify_attempts
-from coinledger.sources.store import CoinStore
+from coinledger.sources.store import BatchLog, CoinStore, months_of, with_month_parts
 
 STREAM_REASONS = REJECT_REASONS + ("no_market_data", "no_usd_price")
 
@@ -98,6 +98,57 @@ class SnapshotStreamJobs:
                         "first_priced_at"))
 
 
+class PriceAlerts:
+    """Alerts for prices that moved by ``threshold`` or more since the day before.
+
+    A batch can change alerts on the days it prices and on the days after them.
+    It writes the new state of just those, raised or not, so a correction of
+    either day withdraws an alert.  The newest state of a coin and day counts.
+    """
+
+    STORED = ("coin STRING, date DATE, price DOUBLE, previous_price DOUBLE, change DOUBLE, "
+              "fetch_id BIGINT, batch BIGINT")
+
+    def __init__(self, store: CoinStore, threshold: float = 0.1, name: str = "stream"):
+        self.store = store
+        self.threshold = threshold
+        self.name = name
+        self.log = BatchLog(store.spark, f"{store.root}/alerts", self.STORED)
+
+    def handler(self) -> Callable[[DataFrame, int], None]:
+        """Load each batch into the daily table and write the alerts that it changes."""
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            logged = self.store.add_attempts(classify_attempts(batch), f"{self.name}-{batch_id}", refresh_months=False)
+            fetched = logged.where("outcome = 'ok'").select("coin", "date").distinct()
+            affected = fetched.unionByName(fetched.withColumn("date", F.date_add("date", 1))).distinct()
+            around = with_month_parts(affected.unionByName(affected.withColumn("date", F.date_sub("date", 1))))
+            prices = self.store.daily.read(months_of(around), payload=False).select("coin", "date", "price", "fetch_id")
+            before = prices.select("coin", F.date_add("date", 1).alias("date"), F.col("price").alias("previous_price"))
+            change = (F.col("price") - F.col("previous_price")) / F.nullif("previous_price", F.lit(0.0))
+            self.log.append(prices.where("fetch_id IS NOT NULL").join(affected, ["coin", "date"], "left_semi")
+                            .join(before, ["coin", "date"], "left").withColumn("change", change)
+                            .withColumn("batch", F.lit(batch_id).cast("long")), f"{self.name}-{batch_id}")
+        return handle
+
+    def current(self) -> DataFrame:
+        """Alerts that stand: coin, date, price, previous_price, change, fetch_id."""
+        states = self.log.read()
+        if states is None:
+            return self.store.spark.createDataFrame([], self.STORED).drop("batch")
+        return keep_first(states, ["coin", "date"], [F.col("batch").desc()], ["batch"]) \
+            .where(F.abs("change") >= self.threshold).drop("batch")
+
+
+STREAM_PRICE_ALERTS_SQL = _C + """,
+prices AS (
+  SELECT coin, date, usd AS price, fetch_id FROM priced_newest
+  UNION ALL SELECT coin, date, price, NULL FROM coin_daily d
+  WHERE NOT EXISTS (SELECT 1 FROM priced_newest n WHERE n.coin = d.coin AND n.date = d.date))
+SELECT n.coin, n.date, n.price, p.price AS previous_price, (n.price - p.price) / p.price AS change, n.fetch_id
+FROM prices n JOIN prices p ON p.coin = n.coin AND p.date = n.date - 1
+WHERE n.fetch_id IS NOT NULL AND p.price <> 0 AND abs((n.price - p.price) / p.price) >= 0.1
+"""
+
 # -- SQL statements of the stream results (used by the checks) ------------------------------
 # A stream's final result equals one batch over all rows, so its statement is the batch one.
 STREAM_UPSERT_SQL = UPSERT_DAILY_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from coinledger import jobs, runs
-from coinledger.operators import audits, daily, drops, history, market, monthly, series
+from coinledger.operators import audits, daily, drops, history, market, monthly, performance, series
 from coinledger.plans import requests as plans
 from coinledger.sources import snapshots
 from coinledger.streaming import jobs as stream_jobs
@@ -81,6 +81,11 @@ CASES = {
     "benchmark_correlation": (runs.benchmark_correlation, market.BENCHMARK_CORRELATION_SQL),
     "backfill_plan": (runs.backfill_plan, history.BACKFILL_PLAN_SQL),
     "price_versions": (runs.price_versions, history.PRICE_VERSIONS_SQL),
+    "market_index": (runs.market_index, performance.MARKET_INDEX_SQL),
+    "performance_report": (runs.performance_report, performance.PERFORMANCE_REPORT_SQL),
+    "refetch_value": (runs.refetch_value, performance.REFETCH_VALUE_SQL),
+    "recover_usd_prices": (runs.recover_usd_prices, performance.RECOVER_USD_PRICES_SQL),
+    "stream_price_alerts": (runs.stream_price_alerts, stream_jobs.STREAM_PRICE_ALERTS_SQL),
     "fetch_window_report": (runs.fetch_window_report, history.FETCH_WINDOW_REPORT_SQL),
 }
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+from coinledger import __main__ as command
 from coinledger import jobs
 from coinledger.schemas import REQUESTS
 from coinledger.session import new_run_dir, shared_dir
@@ -91,3 +92,19 @@ def test_a_stopped_fetch_goes_on_after_its_last_slice(spark):
     assert rows.count() == rows.select("day").distinct().count() == 24
     calls = Counter(name.split("-")[0] for name in os.listdir(folder))
     assert len(calls) == 24 and sum(calls.values()) < 24 + 12
+
+
+def test_the_command_archives_or_loads(spark):
+    store = CoinStore(spark, new_run_dir(spark, "command"))
+    asked = ["a", "--start", "2024-01-01", "--end", "2024-1-3", "--store", store.root, "--service", "made-up"]
+    daily, failed = command.fetch(store, command.parse_arguments(asked), service(spark))
+    assert daily.count() == 0 and store.archived().count() == 2
+    daily, failed = command.fetch(store, command.parse_arguments([*asked, "--load"]), service(spark))
+    assert [(r.coin, r.date.day) for r in daily.orderBy("date").collect()] == [("a", 1), ("a", 2)]
+    assert [r.date.day for r in failed.collect()] == [3]
+
+
+@pytest.mark.parametrize("argv", [["a"], ["a", "--start", "2024-01-01"], ["a", "--date", "2024-01-01", "--workers", "0"]])
+def test_the_command_refuses_incomplete_arguments(argv):
+    with pytest.raises(SystemExit):
+        command.parse_arguments([*argv, "--store", "x", "--service", "y"])

@@ -12,7 +12,8 @@ from coinledger import jobs
 from coinledger.session import shared_dir
 from coinledger.sources.store import CoinStore
 from coinledger.sources.tables import read_table
-from coinledger.streaming.jobs import SnapshotStreamJobs, run_until_caught_up, snapshot_stream
+from coinledger.streaming.jobs import PriceAlerts, SnapshotStreamJobs, run_until_caught_up, snapshot_stream
+from tests.helpers import payload, snapshot_frame, ts
 
 
 def _split(spark, folder, out, parts):
@@ -58,3 +59,20 @@ def test_stream_equals_batch_across_restarts(spark, sf001):
                 .select("fetch_id").distinct().count())
     rejected = quarantined.where("status = 200 AND reason IN ('bad_date', 'bad_json')").count()
     assert archived.count() + rejected == accepted
+
+
+def test_a_correction_withdraws_an_alert(spark):
+    """Made-up prices: day 2 jumps, then day 1 is corrected to the same level; day 3 falls from it."""
+    alerts = PriceAlerts(CoinStore(spark, tempfile.mkdtemp(prefix="alerts-", dir=shared_dir(spark))))
+    handle = alerts.handler()
+
+    def batch(number, *prices):
+        handle(snapshot_frame(spark, [(number * 10 + i, 1, "a", f"2024-01-0{day}", ts(number), 200, payload("a", p))
+                                      for i, (day, p) in enumerate(prices)]), number)
+        return sorted((r.date.day, r.previous_price, r.price) for r in alerts.current().collect())
+
+    assert batch(0, (2, 20.0)) == []
+    assert batch(1, (1, 10.0)) == [(2, 10.0, 20.0)]
+    assert batch(1, (1, 10.0)) == [(2, 10.0, 20.0)]  # replayed
+    assert batch(2, (3, 10.0)) == [(2, 10.0, 20.0), (3, 20.0, 10.0)]
+    assert batch(3, (1, 19.5)) == [(3, 20.0, 10.0)]
