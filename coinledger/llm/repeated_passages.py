@@ -24,7 +24,6 @@ a list of the places where it stands.
 
 from __future__ import annotations
 
-import gc
 import zlib
 from collections.abc import Iterator
 from itertools import chain, islice
@@ -400,10 +399,6 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
                       "marks binary, docs binary, places binary")
      .repartition(parts, "bucket").sortWithinPartitions("bucket")
      .mapInArrow(merge, "doc_id long, mark int, start long, end long").write.parquet(f"{run}/spans"))
-    # Executors keep the files of these shuffles until the driver has collected what refers to them.
-    del repeated
-    gc.collect()
-    spark._jvm.System.gc()
     return spark.read.parquet(f"{run}/spans")
 
 
