@@ -11,7 +11,9 @@ from coinledger.operators import daily as daily_ops
 from coinledger.operators import drops
 from coinledger.plans import requests as plans
 from coinledger.schemas import REQUESTS
-from coinledger.sources.snapshots import classify_attempts, quarantine_rows
+from coinledger.session import new_run_dir
+from coinledger.sources.snapshots import classify_attempts
+from coinledger.sources.store import CoinStore
 from tests.helpers import payload, snapshot_frame
 
 T0 = dt.datetime(2024, 3, 1)
@@ -47,8 +49,9 @@ def test_outcomes(spark):
         "bad_date", "timeout", "http_error", "http_error", "bad_json", "no_market_data",
         "no_market_data", "no_usd_price", "no_usd_price", "bad_json"]
     assert got[7][2] is None and got[9][2] is None
-    q = {r["fetch_id"]: r["reason"] for r in quarantine_rows(
-        classify_attempts(snapshot_frame(spark, rows))).collect()}
+    store = CoinStore(spark, new_run_dir(spark, "rejected"))
+    store.add_attempts(classify_attempts(snapshot_frame(spark, rows)), loading=False)
+    q = {r["fetch_id"]: r["reason"] for r in store.read_quarantine().collect()}
     assert q == {5: "bad_date", 6: "timeout", 7: "http_error", 8: "http_error", 9: "bad_json",
                  14: "bad_json"}
     loaded = daily_ops.drop_missing_price(snapshot_frame(spark, rows))
