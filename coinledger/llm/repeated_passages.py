@@ -20,6 +20,10 @@ anchors finds every repeat.
 
 A passage that very many documents share is sent once per run and bucket with
 a list of the places where it stands.
+
+Texts are shuffled once, compressed, and both joins by document read that one
+shuffle.  They are left joins that take all columns of the same frame, since a
+filter or a narrower selection in one would make Spark shuffle the texts again.
 """
 
 from __future__ import annotations
@@ -30,12 +34,12 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinledger.llm.near_documents import mixed, powers
 from coinledger.llm.tables import named, read, schema_of
-from coinledger.session import new_run_dir
 
 SPAN, GRAM = 50, 25
 STRETCH = 1 << 20  # bytes of a long text that are looked at together
@@ -196,8 +200,20 @@ def arrays(names: list[str], columns: list) -> pa.RecordBatch:
     return pa.record_batch(columns, names)
 
 
-def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
-    """Covered stretches ``(doc_id, mark, start, end)`` of ``docs`` (``doc_id, mark, text``)."""
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column, a text, as zstandard frames; null stays null."""
+    press = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        packed = [None if text is None else press.compress(text.encode()) for text in batch.columns[-1].to_pylist()]
+        yield arrays([*batch.schema.names[:-1], "packed"], [*batch.columns[:-1], pa.array(packed, pa.binary())])
+
+
+def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Covered stretches of ``docs`` (``doc_id, mark, text``), a list for each document.
+
+    A stretch is one number: its start in the upper 32 bits, its end in the lower.
+    ``dealt`` has the same documents as ``doc, doc_id, mark, packed``.
+    """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -317,8 +333,10 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
                                          docs_of.astype("<u4"), spots[:, 1].astype("<u4"))]])
 
         for batch in batches:
-            for doc_id, mark, text, repeated in zip(*batch.columns, strict=True):
-                text, doc_id, mark = text.as_py().encode(), doc_id.as_py(), mark.as_py()
+            for doc_id, mark, _, packed, repeated in zip(*batch.columns, strict=True):
+                if not repeated.is_valid:
+                    continue
+                text, doc_id, mark = zstandard.decompress(packed.as_py()), doc_id.as_py(), mark.as_py()
                 at, first, last, hashes = anchors(np.frombuffer(text, np.uint8))
                 wanted = np.frombuffer(b"".join(repeated.as_py()), "<u8")
                 keep = np.isin(hashes & ~np.uint64(0xFFFF), wanted)
@@ -336,16 +354,16 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
         yield from run_rows()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "mark", "start", "end"]
+        names = ["doc_id", "mark", "span"]
 
         def spans(runs: list) -> Iterator[pa.RecordBatch]:
-            out: list[list[int]] = [[], [], [], []]
+            out: list[list[int]] = [[], [], []]
             group: list[tuple[bytes, list[tuple[int, int, int]]]] = []
 
             def add(spots: list[tuple[int, int, int]], bound: int, start: int, end: int) -> None:
                 for doc_id, mark, place in spots:
                     if doc_id > bound:
-                        for column, value in zip(out, (doc_id, mark, place + start, place + end), strict=True):
+                        for column, value in zip(out, (doc_id, mark, place + start << 32 | place + end), strict=True):
                             column.append(value)
 
             def close() -> None:
@@ -358,7 +376,7 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
                         add(group[number][1], bound, start, end)
 
             def table() -> pa.RecordBatch:
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+                types = [pa.int64(), pa.int32(), pa.int64()]
                 return arrays(names, [pa.array(c, t) for c, t in zip(out, types, strict=True)])
 
             for shared, key, spots in merge_runs(runs):
@@ -367,7 +385,7 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
                     group = []
                     if len(out[0]) > 200_000:
                         yield table()
-                        out = [[], [], [], []]
+                        out = [[], [], []]
                 if group and group[-1][0] == key:
                     group[-1][1].extend(spots)
                 else:
@@ -394,12 +412,12 @@ def repeated_spans(docs: DataFrame, run: str) -> DataFrame:
                 .repartition(parts, "bucket").sortWithinPartitions("bucket")
                 .mapInArrow(compare, "doc_id long, mark int, hashes binary")
                 .groupBy("doc_id", "mark").agg(F.collect_list("hashes").alias("repeated")))
-    (docs.join(repeated.hint("shuffle_hash"), ["doc_id", "mark"]).select("doc_id", "mark", "text", "repeated")
-     .mapInArrow(cut, "bucket long, shared binary, lengths binary, rest binary, counts binary, ids binary, "
-                      "marks binary, docs binary, places binary")
-     .repartition(parts, "bucket").sortWithinPartitions("bucket")
-     .mapInArrow(merge, "doc_id long, mark int, start long, end long").write.parquet(f"{run}/spans"))
-    return spark.read.parquet(f"{run}/spans")
+    return (dealt.join(repeated.hint("shuffle_hash"), ["doc_id", "mark"], "left")
+            .mapInArrow(cut, "bucket long, shared binary, lengths binary, rest binary, counts binary, ids binary, "
+                             "marks binary, docs binary, places binary")
+            .repartition(parts, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(merge, "doc_id long, mark int, span long")
+            .groupBy("doc_id", "mark").agg(F.collect_set("span").alias("found")))
 
 
 def remove_repeats(docs: DataFrame, carry: list[str], divide: bool = True) -> DataFrame:
@@ -407,27 +425,24 @@ def remove_repeats(docs: DataFrame, carry: list[str], divide: bool = True) -> Da
 
     ``docs`` needs ``doc_id, text``.  The result has one row per input row:
     ``doc`` (its columns ``carry`` as a struct), ``n_bytes``, ``spans`` (maximal
-    removed runs, start and end in bytes) and ``kept`` (the remaining bytes; a
-    cut may fall inside a character, whose other bytes stay only with ``divide``).
+    removed runs, start and end in bytes), ``kept`` (the remaining bytes; a cut
+    may fall inside a character, whose other bytes stay only with ``divide``) and
+    ``missing`` (the text is null).
     Repeats are judged on the texts as given.  Null texts are empty.  Rows that
     share an id do not remove from each other, and rows without an id neither
     lose nor remove anything.
     """
-    spark = docs.sparkSession
-    run = new_run_dir(spark, "repeated-passages")
     slim = docs.select(F.struct(*[named(c) for c in carry]).alias("doc"), docs["doc_id"].cast("long").alias("doc_id"),
-                       F.coalesce(docs["text"], F.lit("")).alias("text")) \
-        .withColumn("mark", F.hash("text"))
-    found = repeated_spans(
-        slim.where("doc_id IS NOT NULL").select("doc_id", "mark", "text"), run).groupBy("doc_id", "mark").agg(
-        F.collect_set(F.struct("start", "end")).alias("found"))
+                       F.hash("text").alias("mark"), "text")
+    dealt = slim.mapInArrow(compressed, schema_of(slim, ["doc", "doc_id", "mark"], "packed binary"))
+    found = repeated_spans(slim.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "mark", "text"), dealt)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, stretches in zip(batch.column(1), batch.column(2), strict=True):
-                data, runs = text.as_py().encode(), []
-                for start, end in sorted((s["start"], s["end"]) for s in stretches.as_py() or []):
+            for packed, stretches in zip(batch.column(1), batch.column(2), strict=True):
+                data, runs = zstandard.decompress(packed.as_py()) if packed.is_valid else b"", []
+                for start, end in sorted(divmod(s, 1 << 32) for s in stretches.as_py() or []):
                     if runs and start <= runs[-1]["end"]:
                         runs[-1]["end"] = max(end, runs[-1]["end"])
                     else:
@@ -438,13 +453,13 @@ def remove_repeats(docs: DataFrame, carry: list[str], divide: bool = True) -> Da
                 kept.append(b"".join(data[a:b] if divide else whole_characters(data, a, b)
                                      for a, b in zip(edges[::2], edges[1::2], strict=True)))
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-            yield arrays(["doc", "n_bytes", "spans", "kept"],
+            yield arrays(["doc", "n_bytes", "spans", "kept", "missing"],
                          [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)),
-                          pa.array(kept, pa.binary())])
+                          pa.array(kept, pa.binary()), batch.column(1).is_null()])
 
-    return (slim.join(found.hint("shuffle_hash"), ["doc_id", "mark"], "left").select("doc", "text", "found")
-            .mapInArrow(remove, schema_of(
-                slim, ["doc"], "n_bytes long, spans array<struct<start: long, end: long>>, kept binary")))
+    return (dealt.join(found.hint("shuffle_hash"), ["doc_id", "mark"], "left").select("doc", "packed", "found")
+            .mapInArrow(remove, schema_of(slim, ["doc"], "n_bytes long, spans array<struct<start: long, end: long>>, "
+                                                         "kept binary, missing boolean")))
 
 
 def removed_passages(spark: SparkSession, folder: str) -> DataFrame:
