@@ -87,6 +87,16 @@ def unpack_hashes(packed: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, all their lowest bytes first, then the next ones, compressed."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def first_difference(a: bytes, b: bytes, start: int) -> int:
     """Length of the common prefix of two strings that agree up to ``start``."""
     end = min(len(a), len(b))
@@ -141,13 +151,13 @@ def front_code(strings: list[bytes]) -> tuple[bytes, bytes, bytes]:
     """Sorted strings of less than 256 bytes as shared prefix lengths, lengths and the rest."""
     shared = [0, *[first_difference(a, b, 0) for a, b in zip(strings, strings[1:], strict=False)]]
     rest = b"".join([s[k:] for s, k in zip(strings, shared, strict=True)])
-    return bytes(shared), bytes(map(len, strings)), zlib.compress(rest, 1)
+    return bytes(shared), bytes(map(len, strings)), zstandard.compress(rest)
 
 
 def read_run(shared: bytes, lengths: bytes, rest: bytes, counts: list[int],
              spots: Iterator) -> Iterator[tuple[int, bytes, list]]:
     """The strings of a front-coded run, each with as many of ``spots`` as it counts."""
-    text, at, last = zlib.decompress(rest), 0, b""
+    text, at, last = zstandard.decompress(rest), 0, b""
     for k, length, count in zip(shared, lengths, counts, strict=True):
         last = last[:k] + text[at:at + length - k]
         at += length - k
@@ -326,11 +336,11 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
             for bucket, keys in split.items():
                 spots = np.array(list(chain.from_iterable([known[k] for k in keys])), np.int64).reshape(-1, 2)
                 used, docs_of = np.unique(spots[:, 0], return_inverse=True)
-                counts = np.array([len(known[k]) // 2 for k in keys], "<u4")
+                counts = np.array([len(known[k]) // 2 for k in keys])
                 yield arrays(names, [pa.array([bucket]), *[pa.array([x]) for x in front_code(keys)],
-                                     *[pa.array([x.tobytes()]) for x in (
-                                         counts, np.array(ids, "<i8")[used], np.array(marks, "<i4")[used],
-                                         docs_of.astype("<u4"), spots[:, 1].astype("<u4"))]])
+                                     pa.array([pack_numbers(counts)]), pa.array([np.array(ids, "<i8")[used].tobytes()]),
+                                     pa.array([np.array(marks, "<i4")[used].tobytes()]),
+                                     pa.array([pack_numbers(docs_of)]), pa.array([pack_numbers(spots[:, 1])])])
 
         for batch in batches:
             for doc_id, mark, _, packed, repeated in zip(*batch.columns, strict=True):
@@ -401,10 +411,10 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
                     yield from spans(runs)
                     runs = []
                 last = bucket
-                own = np.frombuffer(docs_of, "<u4")
+                own = unpack_numbers(docs_of)
                 spots = zip(np.frombuffer(ids, "<i8")[own].tolist(), np.frombuffer(marks, "<i4")[own].tolist(),
-                            np.frombuffer(places, "<u4").tolist(), strict=True)
-                runs.append(read_run(shared, lengths, rest, np.frombuffer(counts, "<u4").tolist(), spots))
+                            unpack_numbers(places).tolist(), strict=True)
+                runs.append(read_run(shared, lengths, rest, unpack_numbers(counts).tolist(), spots))
         if runs:
             yield from spans(runs)
 
