@@ -43,6 +43,7 @@ from coinledger.llm.tables import named, read, schema_of
 
 SPAN, GRAM = 50, 25
 STRETCH = 1 << 20  # bytes of a long text that are looked at together
+TOGETHER = 1 << 15  # bytes of short texts that are looked at together
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -53,7 +54,33 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _anchors(data: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+def with_anchors(texts: Iterator[bytes]) -> Iterator[tuple]:
+    """Each text with its anchors; short texts are looked at together."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > TOGETHER:
+            yield from _joined_anchors(held)
+            held, size = [], 0
+        if len(text) > TOGETHER:
+            yield text, *anchors(np.frombuffer(text, np.uint8))
+        else:
+            held.append(text)
+            size += len(text)
+    if held:
+        yield from _joined_anchors(held)
+
+
+def _joined_anchors(texts: list[bytes]) -> Iterator[tuple]:
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    at, first, last, hashes = _anchors(np.frombuffer(b"".join(texts), np.uint8), 0, np.repeat(ends, sizes))
+    bounds = np.searchsorted(first, [0, *ends]).tolist()
+    for text, start, a, b in zip(texts, (ends - sizes).tolist(), bounds, bounds[1:], strict=False):
+        yield text, at[a:b] - start, first[a:b] - start, last[a:b] - start, hashes[a:b]
+
+
+def _anchors(data: np.ndarray, start: int, ends: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Anchors of one stretch; ``ends`` tells for each byte where its text ends, if there are several."""
     n = len(data)
     if n < SPAN:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
@@ -69,9 +96,14 @@ def _anchors(data: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[:-step], least[step:])
         width += step
     picked = (least & LOW).astype(np.int64)
-    cuts = np.flatnonzero(np.diff(picked)) + 1
-    first, last = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(picked)]]) - 1
-    at = picked[first]
+    whole = np.arange(len(picked))  # strings that lie in one text
+    if ends is not None:
+        whole = whole[ends[:len(picked)] - whole >= SPAN]
+        picked = picked[whole]
+    changes = np.ones(len(picked) + 1, bool)
+    changes[1:-1] = picked[1:] != picked[:-1]
+    cuts = np.flatnonzero(changes) if len(picked) else np.zeros(1, np.int64)
+    first, last, at = whole[cuts[:-1]], whole[cuts[1:] - 1], picked[cuts[:-1]]
     return at + start, first + start, last + start, hashes[at]
 
 
@@ -206,6 +238,11 @@ def whole_characters(data: bytes, start: int, end: int) -> bytes:
     return data[start:end]
 
 
+def document_starts(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Where each document begins in sorted ids and marks."""
+    return np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])])[:len(ids)])
+
+
 def arrays(names: list[str], columns: list) -> pa.RecordBatch:
     return pa.record_batch(columns, names)
 
@@ -263,8 +300,8 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
                                      pa.array([id_list[used].tobytes()]), pa.array([mark_list[used].tobytes()])])
 
         for batch in batches:
-            for doc_id, mark, text in zip(*batch.columns, strict=True):
-                found = anchors(np.frombuffer(text.as_py().encode(), np.uint8))[3]
+            texts = with_anchors(text.as_py().encode() for text in batch.column(2))
+            for doc_id, mark, (*_, found) in zip(batch.column(0), batch.column(1), texts, strict=True):
                 ids.append(doc_id.as_py())
                 marks.append(mark.as_py())
                 hashes.append(found)
@@ -286,17 +323,20 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
             hit = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
             held.append(tuple(np.concatenate([r[k][r[1]] for r in runs])[hit] for k in (2, 3)) + (h[hit],))
 
-        def by_document() -> pa.RecordBatch:
+        def by_part() -> Iterator[pa.RecordBatch]:
             ids, marks, h = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            order = np.lexsort((h, marks, ids))
-            ids, marks, h = ids[order], marks[order], h[order]
-            new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])])[:len(h)])
-            bounds = (np.append(new, len(h)) * 8).astype("<i4")
-            lists = pa.Array.from_buffers(pa.binary(), len(new), [
-                None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(h.astype("<u8").tobytes())])
-            return arrays(["doc_id", "mark", "hashes"],
-                          [pa.array(ids[new], pa.int64()), pa.array(marks[new], pa.int32()), lists])
+            parts_of = mixed(ids.astype(np.uint64)) % np.uint64(buckets)
+            order = np.lexsort((h, marks, ids, parts_of))
+            ids, marks, h, parts_of = ids[order], marks[order], h[order], parts_of[order]
+            new = document_starts(ids, marks)
+            edges = np.flatnonzero(np.concatenate([[True], parts_of[1:] != parts_of[:-1], [True]])[:len(h) + 1])
+            for start, end in zip(edges, edges[1:], strict=False):
+                docs_at = new[np.searchsorted(new, start):np.searchsorted(new, end)]
+                yield arrays(["part", "ids", "marks", "counts", "hashes"], [
+                    pa.array([int(parts_of[start])]), pa.array([ids[docs_at].astype("<i8").tobytes()]),
+                    pa.array([marks[docs_at].astype("<i4").tobytes()]),
+                    pa.array([pack_numbers(np.diff(np.append(docs_at, end)))]), pa.array([pack_hashes(h[start:end])])])
 
         last, runs, size = None, [], 0
         for batch in batches:
@@ -315,12 +355,38 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
                     runs.append((unpack_hashes(hashes), np.frombuffer(places, "<u2"), id_list, mark_list))
                 size += sum(len(h) for _, _, h in held[before:])
                 if size > 1_000_000:
-                    yield by_document()
+                    yield from by_part()
                     size = 0
         if runs:
             repeats(runs)
+        if sum(len(h) for _, _, h in held):
+            yield from by_part()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One sorted list of repeated pieces for each document of a part."""
+        def lists() -> pa.RecordBatch:
+            ids, marks, h = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.lexsort((h, marks, ids))
+            ids, marks, h = ids[order], marks[order], h[order]
+            new = document_starts(ids, marks)
+            bounds = (np.append(new, len(h)) * 8).astype("<i4")
+            return arrays(["doc_id", "mark", "repeated"], [
+                pa.array(ids[new], pa.int64()), pa.array(marks[new], pa.int32()),
+                pa.Array.from_buffers(pa.binary(), len(new), [
+                    None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(h.astype("<u8").tobytes())])])
+
+        last, held = None, []
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                part, ids, marks, counts, hashes = (x.as_py() for x in row)
+                if part != last and held:
+                    yield lists()
+                    held = []
+                last, counts = part, unpack_numbers(counts)
+                held.append((np.repeat(np.frombuffer(ids, "<i8"), counts),
+                             np.repeat(np.frombuffer(marks, "<i4"), counts), unpack_hashes(hashes)))
         if held:
-            yield by_document()
+            yield lists()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["bucket", "shared", "lengths", "rest", "counts", "ids", "marks", "docs", "places"]
@@ -343,16 +409,15 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
                                      pa.array([pack_numbers(docs_of)]), pa.array([pack_numbers(spots[:, 1])])])
 
         for batch in batches:
-            for doc_id, mark, _, packed, repeated in zip(*batch.columns, strict=True):
-                if not repeated.is_valid:
-                    continue
-                text, doc_id, mark = zstandard.decompress(packed.as_py()), doc_id.as_py(), mark.as_py()
-                at, first, last, hashes = anchors(np.frombuffer(text, np.uint8))
-                wanted = np.frombuffer(b"".join(repeated.as_py()), "<u8")
-                keep = np.isin(hashes & ~np.uint64(0xFFFF), wanted)
+            batch = batch.filter(batch.column(4).is_valid())
+            texts = with_anchors(zstandard.decompress(packed.as_py()) for packed in batch.column(3))
+            for doc_id, mark, repeated, (text, at, first, last, hashes) in zip(
+                    batch.column(0), batch.column(1), batch.column(4), texts, strict=True):
+                wanted, hashes = np.frombuffer(repeated.as_py(), "<u8"), hashes & ~np.uint64(0xFFFF)
+                keep = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
                 number = len(ids)
-                ids.append(doc_id)
-                marks.append(mark)
+                ids.append(doc_id.as_py())
+                marks.append(mark.as_py())
                 for a, p, q in zip(at[keep].tolist(), first[keep].tolist(), last[keep].tolist(), strict=True):
                     known.setdefault(around(text, a, p, q), []).extend((number, a))
                 size += int(keep.sum())
@@ -420,8 +485,9 @@ def repeated_spans(docs: DataFrame, dealt: DataFrame) -> DataFrame:
 
     repeated = (docs.mapInArrow(sample, "bucket long, hashes binary, places binary, ids binary, marks binary")
                 .repartition(parts, "bucket").sortWithinPartitions("bucket")
-                .mapInArrow(compare, "doc_id long, mark int, hashes binary")
-                .groupBy("doc_id", "mark").agg(F.collect_list("hashes").alias("repeated")))
+                .mapInArrow(compare, "part long, ids binary, marks binary, counts binary, hashes binary")
+                .repartition(parts, "part").sortWithinPartitions("part")
+                .mapInArrow(gather, "doc_id long, mark int, repeated binary"))
     return (dealt.join(repeated.hint("shuffle_hash"), ["doc_id", "mark"], "left")
             .mapInArrow(cut, "bucket long, shared binary, lengths binary, rest binary, counts binary, ids binary, "
                              "marks binary, docs binary, places binary")
