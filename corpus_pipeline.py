@@ -49,9 +49,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     Characters that a cut divides are left out, all others stay.  A column ``n_chars`` follows
     the text.
     """
-    text = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(F.col("kept").cast("string"))
+    text = F.when(~F.col("missing"), F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.char_length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return remove_repeats(docs, docs.columns, divide=False).select(
+    others = [c for c in docs.columns if c != "text"]  # the text itself comes back as what is kept
+    return remove_repeats(docs, others, divide=False).select(
         *[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
