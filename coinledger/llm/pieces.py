@@ -142,6 +142,12 @@ class PieceModel:
         ids = np.array(self.segmenter.encode(normal), np.int32)
         return ids, origin[np.concatenate([[0], np.cumsum(self.widths[ids])])].astype(np.int32)
 
+    def decode(self, lists: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids, null for a null list."""
+        # Through numpy, as Arrow makes an object of its own of every id, which costs more than decoding.
+        return [self.processor.decode(ids.values.to_numpy(zero_copy_only=False).tolist()) if ids.is_valid else None
+                for ids in lists]
+
 
 @lru_cache(maxsize=2)
 def piece_model(model_file: str) -> PieceModel:
@@ -191,11 +197,9 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     Null ids decode to null, an empty list to an empty text.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = piece_model(model_file).processor
+        model = piece_model(model_file)
         for batch in batches:
-            texts = [None if ids.as_py() is None else processor.decode(ids.values.to_pylist())
-                     for ids in batch.column("ids")]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())],
+            yield pa.record_batch([*batch.columns, pa.array(model.decode(batch.column("ids")), pa.string())],
                                   [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, schema_of(encoded, encoded.columns, "decoded string"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -37,6 +39,24 @@ def test_ids_and_round_trip_equal_the_library(spark, model_file):
     assert pieces.encode_pieces(docs.limit(0), model_file, ["id"]).collect() == []
 
 
+def test_decoding_costs_little_more_than_the_library(model_file):
+    model = pieces.PieceModel(model_file)
+    ids = model.processor.encode("the price of the coin fell again " * 20_000)
+    lists = pa.array([ids, None, [], ids], pa.list_(pa.int32()))
+
+    def seconds(work) -> float:
+        times = []
+        for _ in range(3):
+            started = time.process_time()
+            work()
+            times.append(time.process_time() - started)
+        return min(times)
+
+    text = model.processor.decode(ids)
+    assert model.decode(lists) == [text, None, "", text]
+    assert seconds(lambda: model.decode(lists)) < 4 * seconds(lambda: [model.processor.decode(ids) for _ in range(2)])
+
+
 def test_spans_hold_the_text_of_their_piece(model_file):
     model = pieces.PieceModel(model_file)
     text = "Grüße  aus\nKöln ꙮ"
