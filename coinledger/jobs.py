@@ -21,7 +21,7 @@ from coinledger.plans.requests import request_plan
 from coinledger.sources.snapshots import ACCEPTED_OUTCOMES as ACCEPTED
 from coinledger.sources.snapshots import CLASSIFIED_SNAPSHOTS_SQL as _C
 from coinledger.sources.snapshots import accepted, classify_attempts
-from coinledger.sources.store import CoinStore, month_filter, months_of, with_month_parts
+from coinledger.sources.store import CODEC, CoinStore, month_filter, months_of, with_month_parts
 
 
 def ingest(store: CoinStore, snapshots: DataFrame, requests: DataFrame,
@@ -215,7 +215,7 @@ def fetch_rounds(pending: DataFrame, fetch, run_dir: str, max_rounds: int) -> tu
         if pending.isEmpty():
             break
         (fetch(pending, round_no).withColumn("round", F.lit(round_no)).select(attempts.columns)
-         .write.parquet(f"{run_dir}/attempts-{round_no}"))
+         .write.option("compression", CODEC).parquet(f"{run_dir}/attempts-{round_no}"))
         landed = spark.read.schema(schema).parquet(f"{run_dir}/attempts-{round_no}")
         attempts = attempts.unionByName(landed)
         arrived = accepted(classify_attempts(landed)).select("request_id", "date").distinct()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinledger.functions.dates import iso_date
-from coinledger.sources.store import complete_folders
+from coinledger.sources.store import CODEC, complete_folders
 
 ATTEMPT_SCHEMA = ("fetch_id BIGINT, request_id BIGINT, coin STRING, day STRING, "
                   "fetched_at TIMESTAMP, status INT, body STRING, error STRING")
@@ -135,7 +135,7 @@ def fetch_in_slices(plan: DataFrame, transport: Transport, path: str, workers: i
         name = f"{path}/slice-{k}-of-{slices}"
         if not complete_folders(spark, f"{name}-*"):
             fetch_history(plan.where(number == k), transport, workers, **settings) \
-                .write.parquet(f"{name}-{uuid.uuid4().hex[:8]}")
+                .write.option("compression", CODEC).parquet(f"{name}-{uuid.uuid4().hex[:8]}")
     return spark.read.schema(ATTEMPT_SCHEMA).parquet(*complete_folders(spark, f"{path}/slice-*-of-{slices}-*"))
 
 

@@ -40,6 +40,7 @@ DAILY_STORED = ("coin STRING, date DATE, price DOUBLE, json STRING, fetched_at T
                 "fetch_id BIGINT, year INT, month INT")
 MONTHS_STORED = "coin STRING, min_price DOUBLE, max_price DOUBLE, year INT, month INT"
 VERSION = ["fetched_at", "fetch_id"]
+CODEC = "zstd"  # bodies repeat most of their text, which the default codec leaves twice as large
 
 Month = tuple[int, int]
 
@@ -141,7 +142,7 @@ class MonthTable:
     def write(self, content: DataFrame, version: int | None = None) -> None:
         """Make ``content`` the whole content of the months it covers; other months keep their files."""
         number = self.newest_version() + 1 if version is None else version
-        (content.select(*columns_of(self.schema)).write.partitionBy("year", "month")
+        (content.select(*columns_of(self.schema)).write.option("compression", CODEC).partitionBy("year", "month")
          .parquet(f"{self.path}/version={number:09d}-{uuid.uuid4().hex[:8]}"))
 
 
@@ -167,7 +168,7 @@ class BatchLog:
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Write a batch and return it read back."""
         path = f"{self.path}/{self.newest() + 1:09d}-{uuid.uuid4().hex[:8]}-{name}"
-        rows.select(*columns_of(self.schema)).write.parquet(path)
+        rows.select(*columns_of(self.schema)).write.option("compression", CODEC).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, after: int = 0) -> DataFrame | None:

@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,25 @@ def test_the_first_row_of_a_key_is_the_same_by_place_and_by_shuffle(spark, sf001
     by_place, by_shuffle = (sorted(map(str, w.collect())) for w in ways)
     assert by_place == by_shuffle
     assert "BroadcastHashJoin" in ways[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_long_list_of_replaced_rows_is_packed_instead_of_shuffling_payloads(spark, sf001):
+    rows = with_place(read_table(spark, sf001, "coin_snapshots"))
+    order = [F.col("fetched_at").desc(), F.col("fetch_id").desc()]
+    assert rows.count() - rows.select("coin").distinct().count() > 20  # so many rows are left out
+    packed, shuffled = (keep_first(rows, ["coin"], order, ["fetched_at", "fetch_id"], most).select("fetch_id", "body")
+                        for most in (20, 0))
+    assert sorted(map(str, packed.collect())) == sorted(map(str, shuffled.collect()))
+    plan = packed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in plan
+    schemas = re.findall(r"ReadSchema: (\S+)", plan)
+    assert sorted("body" in schema for schema in schemas) == [False, True]
+
+
+def test_stored_bodies_are_compressed_well(spark, store):
+    jobs.upsert_batch(store, snapshot_frame(spark, [snap(1, "a", "2024-01-01", 1.0, 1)]))
+    files = [*store.daily.read().inputFiles(), *store.attempts(("ok",)).inputFiles()]
+    assert len(files) >= 2
+    for name in files:
+        stored = pq.ParquetFile(name.removeprefix("file://"))
+        assert stored.metadata.num_rows == 0 or stored.metadata.row_group(0).column(0).compression == "ZSTD"
