@@ -7,7 +7,8 @@ text is then segmented into the model's pieces, whose lengths lead back through
 that alignment to spans of the original text.
 
 The segmenter is the sentencepiece library with its own normaliser switched
-off.
+off.  Texts are cut where no piece of the model can cross, and each distinct word
+between two cuts is segmented once for many texts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from coinledger.llm.tables import named, read, schema_of
 
 SPACE = "▁"  # how a normalised text writes a space
-TOKENS_PER_BATCH = 1_000_000
+CHARACTERS_AT_ONCE = 4_000_000  # of the texts that are segmented together
 
 
 class CharacterMap:
@@ -105,6 +107,14 @@ class PieceModel:
         self.rules = sentencepiece_model_pb2.NormalizerSpec()
         self.rules.CopyFrom(model.normalizer_spec)
         self.characters = CharacterMap(self.rules.precompiled_charsmap)
+        # Bytes that follow each other within a piece or a character; other types than BPE weigh whole texts.
+        bpe, special = 2, {2, 3, byte}
+        self.joined = np.full((256, 256), model.trainer_spec.model_type != bpe)
+        self.joined[:, 0x80:0xC0] = True
+        for piece in model.pieces:
+            if piece.type not in special:
+                codes = np.frombuffer(piece.piece.encode(), np.uint8)
+                self.joined[codes[:-1], codes[1:]] = True
         self.widths = np.array([1 if p.type == byte else len(p.piece.encode()) for p in model.pieces])
         model.normalizer_spec.Clear()
         model.normalizer_spec.add_dummy_prefix = False
@@ -136,11 +146,32 @@ class PieceModel:
             mapped, origin = mapped.replace(b" ", SPACE.encode()), np.repeat(origin, wide)
         return mapped.decode(), np.append(origin, end)
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids, and the byte of ``text`` at which each piece starts, then where the last ends."""
-        normal, origin = self.normalise(text)
-        ids = np.array(self.segmenter.encode(normal), np.int32)
-        return ids, origin[np.concatenate([[0], np.cumsum(self.widths[ids])])].astype(np.int32)
+    def segment(self, normals: list[str]) -> list[np.ndarray]:
+        """Piece ids of each normalised text."""
+        parts = [normal.encode() for normal in normals]
+        whole = b"".join(parts)
+        codes = np.frombuffer(whole, np.uint8)
+        ends = np.cumsum([0, *map(len, parts)])
+        cut = np.zeros(len(codes) + 1, bool)
+        cut[1:-1] = ~self.joined[codes[:-1], codes[1:]]
+        cut[ends] = True
+        cuts = np.flatnonzero(cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(whole))
+        words = words.dictionary_encode()
+        found = self.segmenter.encode(words.dictionary.to_pylist(), num_threads=1)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        sizes = np.fromiter(map(len, found), np.int64)
+        firsts, word = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        before = np.append(0, np.cumsum(sizes[word]))  # ids before each word
+        ids = ids[np.arange(before[-1]) + np.repeat(firsts[word] - before[:-1], sizes[word])]
+        bounds = before[np.searchsorted(cuts, ends)]
+        return [ids[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Of each text its piece ids, and the byte at which each piece starts, then where the last ends."""
+        normals, origins = zip(*map(self.normalise, texts), strict=True)
+        return [(ids, origin[np.concatenate([[0], np.cumsum(self.widths[ids])])].astype(np.int32))
+                for ids, origin in zip(self.segment(list(normals)), origins, strict=True)]
 
     def decode(self, lists: pa.ListArray) -> list[str | None]:
         """The text of each list of ids, null for a null list."""
@@ -172,21 +203,20 @@ def encode_pieces(docs: DataFrame, model_file: str, carry: list[str]) -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
 
-        def lists(arrays: list[np.ndarray]) -> pa.Array:
+        def lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
             ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
             return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *arrays]))
 
         for batch in batches:
-            first, ids, starts, held = 0, [], [], 0
+            first, texts, held = 0, [], 0
             for row, text in enumerate(batch.column(1), 1):
-                found = model.encode(text.as_py() or "")
-                ids.append(found[0])
-                starts.append(found[1])
-                held += len(found[0])
-                if held >= TOKENS_PER_BATCH or row == len(batch):
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
+                if held >= CHARACTERS_AT_ONCE or row == len(batch):
+                    ids, starts = zip(*model.encode(texts), strict=True)
                     yield pa.record_batch([batch.column(0)[first:row], lists(ids), lists(starts)],
                                           ["doc", "ids", "starts"])
-                    first, ids, starts, held = row, [], [], 0
+                    first, texts, held = row, [], 0
 
     return slim.mapInArrow(encode, schema_of(slim, ["doc"], "ids array<int>, starts array<int>"))
 
