@@ -167,8 +167,12 @@ class PieceModel:
         bounds = before[np.searchsorted(cuts, ends)]
         return [ids[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Of each text its piece ids, and the byte at which each piece starts, then where the last ends."""
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids, and the byte of ``text`` at which each piece starts, then where the last ends."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What :meth:`encode` gives for each text, in less time than one by one."""
         normals, origins = zip(*map(self.normalise, texts), strict=True)
         return [(ids, origin[np.concatenate([[0], np.cumsum(self.widths[ids])])].astype(np.int32))
                 for ids, origin in zip(self.segment(list(normals)), origins, strict=True)]
@@ -213,7 +217,7 @@ def encode_pieces(docs: DataFrame, model_file: str, carry: list[str]) -> DataFra
                 texts.append(text.as_py() or "")
                 held += len(texts[-1])
                 if held >= CHARACTERS_AT_ONCE or row == len(batch):
-                    ids, starts = zip(*model.encode(texts), strict=True)
+                    ids, starts = zip(*model.encode_all(texts), strict=True)
                     yield pa.record_batch([batch.column(0)[first:row], lists(ids), lists(starts)],
                                           ["doc", "ids", "starts"])
                     first, texts, held = row, [], 0

@@ -64,14 +64,14 @@ def test_a_repeated_word_is_segmented_once(model_file, monkeypatch):
     segmented, library = [], model.segmenter.encode
     monkeypatch.setattr(model.segmenter, "encode",
                         lambda words, **how: segmented.extend(words) or library(words, **how))
-    assert [ids.tolist() for ids, _ in model.encode(texts)] == want
+    assert [ids.tolist() for ids, _ in model.encode_all(texts)] == want
     assert len(segmented) == len(set(segmented)) < 12
 
 
 def test_spans_hold_the_text_of_their_piece(model_file):
     model = pieces.PieceModel(model_file)
     text = "Grüße  aus\nKöln ꙮ"
-    [(ids, starts)] = model.encode([text])
+    ids, starts = model.encode(text)
     for piece, start, end in zip(ids.tolist(), starts, starts[1:], strict=False):
         written = model.processor.id_to_piece(piece)
         if not model.processor.is_byte(piece):
