@@ -31,9 +31,11 @@ def ingest(store: CoinStore, snapshots: DataFrame, requests: DataFrame,
     One pass parses each body and writes it to the store's log, of which the
     archive and the quarantine are views; folding then writes the daily table.
     A repeated ``batch_name`` replaces that batch, by default each call has a new
-    one.  Returns the resulting daily table (coin, date, price, json).
+    one.  Attempts that are classified already are taken as they are.  Returns the
+    resulting daily table (coin, date, price, json).
     """
-    store.add_attempts(classify_attempts(snapshots), batch_name, requests.where(F.col("load_db")))
+    classified = snapshots if "outcome" in snapshots.columns else classify_attempts(snapshots)
+    store.add_attempts(classified, batch_name, requests.where(F.col("load_db")))
     store.fold()
     return store.daily.read().select("coin", "date", "price", "json")
 
@@ -204,21 +206,22 @@ def fetch_rounds(pending: DataFrame, fetch, run_dir: str, max_rounds: int) -> tu
     ``fetch(pending, round_no)`` returns attempts shaped like ``coin_snapshots``
     (see :func:`coinledger.sources.fetch.service_fetcher`).  Each round's attempts
     and what is left are written before the next round, so lineage never grows
-    and no request is sent twice.  Returns all attempts with their ``round``, and
-    the days that never arrived.
+    and no request is sent twice.  Attempts are classified as they arrive and
+    written with the result, so later steps parse no body again.  Returns all
+    classified attempts with their ``round``, and the days that never arrived.
     """
     spark = pending.sparkSession
     schema = "fetch_id BIGINT, request_id BIGINT, coin STRING, day STRING, fetched_at TIMESTAMP, " \
-             "status INT, body STRING, round INT"
+             "status INT, body STRING, date DATE, outcome STRING, price DOUBLE, round INT"
     attempts = spark.createDataFrame([], schema)
     for round_no in range(1, max_rounds + 1):
         if pending.isEmpty():
             break
-        (fetch(pending, round_no).withColumn("round", F.lit(round_no)).select(attempts.columns)
+        (classify_attempts(fetch(pending, round_no)).withColumn("round", F.lit(round_no)).select(attempts.columns)
          .write.option("compression", CODEC).parquet(f"{run_dir}/attempts-{round_no}"))
         landed = spark.read.schema(schema).parquet(f"{run_dir}/attempts-{round_no}")
         attempts = attempts.unionByName(landed)
-        arrived = accepted(classify_attempts(landed)).select("request_id", "date").distinct()
+        arrived = accepted(landed).select("request_id", "date").distinct()
         pending.join(arrived, ["request_id", "date"], "left_anti").write.parquet(f"{run_dir}/pending-{round_no}")
         pending = spark.read.parquet(f"{run_dir}/pending-{round_no}")
     return attempts, pending
@@ -254,7 +257,7 @@ def backfill_until_complete(store: CoinStore, requests: DataFrame, fetch, run_di
     plan = requests.sparkSession.read.parquet(f"{run_dir}/plan")
     attempts, _ = fetch_rounds(plan.where("stored IS NULL").drop("stored"), fetch, run_dir, max_rounds)
     ingest(store, attempts.drop("round"), requests)
-    per_day = (classify_attempts(attempts).groupBy("request_id", "date")
+    per_day = (attempts.groupBy("request_id", "date")
                .agg(F.min(F.when(F.col("outcome").isin(*ACCEPTED), F.col("round"))).alias("arrived_round"),
                     F.count_distinct("fetch_id").alias("n_attempts")))
     result = (F.when(F.col("stored"), "stored").when(F.col("arrived_round").isNotNull(), "arrived")

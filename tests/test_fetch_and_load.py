@@ -15,6 +15,7 @@ from coinledger import jobs
 from coinledger.schemas import REQUESTS
 from coinledger.session import new_run_dir, shared_dir
 from coinledger.sources.fetch import fetch_history, fetch_in_slices, service_fetcher
+from coinledger.sources.snapshots import classify_attempts
 from coinledger.sources.store import CoinStore
 from tests.helpers import payload
 
@@ -62,6 +63,17 @@ def test_fetches_archives_and_loads(spark):
                      ("a", 3): ("missing", None, 3), ("b", 1): ("arrived", 1, 1)}
 
 
+def test_each_answer_is_parsed_once(spark, monkeypatch):
+    """Two calls are made, and only what they bring is parsed; loading uses what was found."""
+    parsed = []
+    monkeypatch.setattr(jobs, "classify_attempts", lambda rows: parsed.append(rows) or classify_attempts(rows))
+    store = CoinStore(spark, new_run_dir(spark, "parse-once"))
+    requests = spark.createDataFrame([request(1, "a", "2024-01-01", "2024-01-03")], REQUESTS)
+    daily, _ = jobs.fetch_and_load(store, requests, service(spark), f"{store.root}/fetch")
+    assert [(r.date.day, r.price) for r in daily.orderBy("date").collect()] == [(1, 5.0), (2, 5.0)]
+    assert len(parsed) == 2
+
+
 def test_each_run_keeps_to_its_workers_and_pauses(spark):
     plan = spark.range(12).selectExpr("1L AS request_id", "'a' AS coin", "1 AS workers", "'x' AS url",
                                       "date_add(DATE'2024-01-01', CAST(id AS INT)) AS date")
