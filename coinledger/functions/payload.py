usd_price: parse each body once

Symptom: Reading the price of a snapshot cost far more than parsing its body, and the cost rose faster than the number of snapshots.
Evidence: The parsed body stood three times in the price expression, and Spark parsed the text anew for each. Ten times the snapshots took 18.3 CPU seconds instead of 1.4, a growth power of 1.11.
Fix: The price is read from one parse, in the way parse_body checks the end of a body.
Effect: at 1 GB of input CPU 366 -> 279 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 916 -> 687 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 395 -> 290 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -111,8 +111,10 @@ def usd_price_from_variant(variant) -> Column:
 
 def usd_price(body) -> Column:
     """USD price of a payload text; null for invalid JSON or a non-number."""
-    v = parse_body(body)
-    return F.when(is_json_object(body, v), usd_price_from_variant(v))
+    def price(v: Column) -> Column:
+        return F.when(is_json_object(body, v), usd_price_from_variant(v))
+
+    return F.element_at(F.transform(F.array(parse_body(body)), price), 1)  # parses once
 
 
 def market_cap_parts(json) -> tuple[Column, Column]:

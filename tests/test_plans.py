@@ -52,8 +52,9 @@ def test_aggregates_read_only_needed_columns(spark, sf001):
     assert "HashAggregate" in plan and "partial_avg" in plan
 
 
-def test_payload_parsed_once(spark, sf001):
-    plan = _plan(runs.drop_missing_price(spark, sf001))
+@pytest.mark.parametrize("name", ["drop_missing_price", "usd_price"])
+def test_payload_parsed_once(spark, sf001, name):
+    plan = _plan(getattr(runs, name)(spark, sf001))
     assert plan.count("parseJson") == 1, plan
 
 
