@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from coinledger import jobs, runs
 from coinledger.functions.payload import is_json_object, parse_body, usd_price
-from coinledger.operators.audits import approx_coins_loaded_per_day
+from coinledger.operators.audits import approx_coins_loaded_per_day, newest_revision
 from coinledger.operators.drops import increase_after_drop, max_market_cap
 from coinledger.schemas import DAILY, SNAPSHOTS
 from coinledger.session import new_run_dir
 from coinledger.sources.fetch import attempt_id
 from coinledger.sources.store import CoinStore
-from tests.helpers import payload, ts
+from tests.helpers import payload, snapshot_frame, ts
 
 PRICED = '{"market_data": {"current_price": {"usd": 5}}}'
 
@@ -65,6 +65,19 @@ def snapshots(spark, price: int, hour: int, fetch_id: int, status: int = 200):
         "fetch_id long, request_id long, coin string, day string, fetched_at timestamp, status int, body string")
 
 
+def test_the_newest_revision_of_odd_rows(spark):
+    """Made-up attempts: a copy, a tie, missing times, a missing coin and a day without a price."""
+    early, late = dt.datetime(2024, 1, 6, 1), dt.datetime(2024, 1, 6, 2)
+    rows = [(1, "a", "2024-01-05", early, 1), (2, "a", "2024-1-5", late, 2), (3, "a", "2024-01-05", late, 3),
+            (3, "a", "2024-01-05", late, 3), (9, "a", "2024-01-05", None, 9),
+            (4, "b", "2024-01-05", None, 4), (5, "b", "2024-01-05", None, 0),
+            (6, None, "2024-01-05", early, 6), (7, None, "2024-01-05", late, 7), (8, "c", "2024-01-05", late, None)]
+    attempts = snapshot_frame(spark, [(n, 1, coin, day, at, 200, payload("x", price)) for n, coin, day, at, price in rows])
+    found = {r.coin: (r.fetch_id, r.fetched_at, r.price, r.n_priced) for r in newest_revision(attempts).collect()}
+    assert found == {"a": (3, late, 3.0, 4), "b": (5, None, 0.0, 2), None: (7, late, 7.0, 2)}
+    assert newest_revision(attempts.where("false")).count() == 0
+
+
 def test_a_replay_after_a_rebuild_keeps_the_newer_price(spark):
     store = CoinStore(spark, new_run_dir(spark, "replay"))
     old, new = snapshots(spark, 10, 1, 1), snapshots(spark, 20, 2, 2)

@@ -29,6 +29,12 @@ def test_single_shuffle_no_join(spark, sf001, name):
     assert "Python" not in plan
 
 
+def test_revisions_are_folded_without_windows(spark, sf001):
+    """A window would hold every revision of a day at once."""
+    plan = _plan(runs.newest_revision(spark, sf001))
+    assert exchanges(plan) == 1 and "Window" not in plan, plan
+
+
 def test_payload_stays_out_of_the_shuffle(spark, sf001):
     plan = _plan(runs.increase_after_drop(spark, sf001))
     exchange = plan.split("Exchange hashpartitioning")[1]
